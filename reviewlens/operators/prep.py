@@ -109,3 +109,23 @@ def severity_name(rank) -> F.Column:
 def row_order_window(*keys: str, desc: bool = False) -> Window:
     order = [F.col("ts").desc_nulls_last(), F.col("review_id").desc()] if desc else [F.col("ts").asc_nulls_last(), F.col("review_id")]
     return Window.partitionBy(*keys).orderBy(*order)
+
+
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, k: int, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows per group in ``order``, with a ``_rank`` column (1 = first).
+
+    A hot group is first cut into ``salts`` slices by a hash of the whole row;
+    each slice keeps its own first k, so the final ranking per group sees at
+    most ``k * salts`` rows instead of the whole group.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    pre = df.withColumn("_salt", salt)
+    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    pre = pre.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k).drop("_r1", "_salt")
+    w2 = Window.partitionBy(*keys).orderBy(*order)
+    return pre.withColumn("_rank", F.row_number().over(w2)).filter(F.col("_rank") <= k)
+
+
+def one_row_join(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach a one-row statistics frame to every row (a broadcast hash join on a constant key)."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one").drop("_one")
