@@ -108,3 +108,8 @@ def substring_hits(c: Column, terms: Iterable[str]) -> Column:
 def sha256_hex(c: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes of a string."""
     return F.sha2(c, 256)
+
+
+def try_cast(c: Column, to: str) -> Column:
+    """Cast that gives null instead of failing (safe under ANSI mode)."""
+    return c.try_cast(to)
