@@ -3,63 +3,79 @@
 ``item_runs`` turns a list into its distinct items with first position and
 count by sorting (item, position) pairs once and reading run boundaries, so a
 long text costs O(n log n) rather than a pass per distinct item.
+
+Inside a lambda, any reference to an outer expression is re-evaluated for
+every element. Every helper therefore binds the values it reuses with
+``let`` and only touches bound lambda variables inside the per-element
+functions, which keeps the cost linear in the array length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _at(arr: Column, idx: Column) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a bound variable."""
+    return F.transform(F.array(value), body)[0]
+
+
+def at0(arr: Column, idx: Column) -> Column:
     """0-based element access that gives null out of range (safe in ANSI mode)."""
     return F.try_element_at(arr, idx + F.lit(1))
 
 
+_EMPTY_RUNS = "array<struct<v:string,p:int,n:int>>"
+
+
 def item_runs(items: Column) -> Column:
     """array<struct<v, p, n>>: distinct items ``v`` sorted, first 0-based position ``p``, count ``n``."""
-    pairs = F.array_sort(F.transform(items, lambda x, i: F.struct(x.alias("v"), i.alias("p"))))
-    m = F.size(pairs)
+    pairs = F.sort_array(F.transform(items, lambda x, i: F.struct(x.alias("v"), i.alias("p"))))
 
-    def starts_of(s):
-        return F.filter(
+    def runs_of(s: Column) -> Column:
+        m = F.size(s)
+        starts = F.filter(
             F.sequence(F.lit(0), m - 1),
-            lambda k: (k == 0) | (_at(s, k)["v"] != _at(s, k - 1)["v"]),
+            lambda k: (k == 0) | (at0(s, k)["v"] != at0(s, k - 1)["v"]),
         )
 
-    def runs_of(s, st):
-        return F.transform(
-            st,
-            lambda k, i: F.struct(
-                _at(s, k)["v"].alias("v"),
-                _at(s, k)["p"].alias("p"),
-                (F.coalesce(_at(st, i + 1), m) - k).alias("n"),
-            ),
-        )
+        def emit(st: Column) -> Column:
+            return F.transform(
+                st,
+                lambda k, i: F.struct(
+                    at0(s, k)["v"].alias("v"),
+                    at0(s, k)["p"].alias("p"),
+                    (F.coalesce(at0(st, i + 1), F.size(s)) - k).alias("n"),
+                ),
+            )
+
+        return F.when(m > 0, let(starts, emit)).otherwise(F.array().cast(_EMPTY_RUNS))
 
-    empty = F.array().cast("array<struct<v:string,p:int,n:int>>")
-    # Name the sorted pairs and run starts once through a one-element transform.
-    with_starts = F.transform(F.array(pairs), lambda s: F.struct(s.alias("s"), starts_of(s).alias("st")))
-    runs = F.transform(with_starts, lambda o: runs_of(o["s"], o["st"]))[0]
-    return F.when(m > 0, runs).otherwise(empty)
+    return let(pairs, runs_of)
 
 
 def first_repeated(runs: Column, min_count: int) -> Column:
     """The run (v, p, n) with ``n >= min_count`` whose first position is earliest, or null."""
     hits = F.filter(runs, lambda r: r["n"] >= min_count)
-    ordered = F.transform(hits, lambda r: F.struct(r["p"].alias("p"), r["v"].alias("v"), r["n"].alias("n")))
-    return F.when(F.size(hits) > 0, F.array_min(ordered))
+    return F.array_min(F.transform(hits, lambda r: F.struct(r["p"].alias("p"), r["v"].alias("v"), r["n"].alias("n"))))
 
 
 def top_items(runs: Column, k: int) -> Column:
     """Up to ``k`` items by count descending, ties to the earlier first occurrence."""
-    ordered = F.array_sort(F.transform(runs, lambda r: F.struct((-r["n"]).alias("nn"), r["p"].alias("p"), r["v"].alias("v"))))
+    ordered = F.sort_array(F.transform(runs, lambda r: F.struct((-r["n"]).alias("nn"), r["p"].alias("p"), r["v"].alias("v"))))
     return F.transform(F.slice(ordered, 1, k), lambda r: r["v"])
 
 
 def ngrams(words: Column, size: int) -> Column:
     """Phrases of ``size`` consecutive words joined by a space."""
-    n = F.size(words)
-    seq = F.sequence(F.lit(1), n - size + 1)
-    grams = F.transform(seq, lambda i: F.array_join(F.slice(words, i, size), " "))
-    return F.when(n >= size, grams).otherwise(F.array().cast("array<string>"))
+
+    def grams(w: Column) -> Column:
+        n = F.size(w)
+        seq = F.sequence(F.lit(1), n - size + 1)
+        out = F.transform(seq, lambda i: F.array_join(F.slice(w, i, size), " "))
+        return F.when(n >= size, out).otherwise(F.array().cast("array<string>"))
+
+    return let(words, grams)

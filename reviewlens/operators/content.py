@@ -169,11 +169,13 @@ def external_links(df: DataFrame, spam_above: int = 2) -> DataFrame:
 def low_entropy(df: DataFrame, bits: float = 3.0) -> DataFrame:
     """Shannon entropy of the lower-cased characters; low below ``bits``."""
     chars = F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit("(?s)."), 0)
-    runs = A.item_runs(chars)
-    total = F.size(chars).cast("double")
-    ent = F.aggregate(runs, F.lit(0.0), lambda acc, r: acc - (r["n"] / total) * F.log2(r["n"] / total))
-    ent = F.when(total > 0, ent).otherwise(F.lit(0.0))
-    return df.select("review_id", ent.alias("entropy")).withColumn("is_low", F.col("entropy") < bits)
+
+    def entropy(cs: Column) -> Column:
+        total = F.size(cs).cast("double")
+        ent = F.aggregate(A.item_runs(cs), F.lit(0.0), lambda acc, r: acc - (r["n"] / total) * F.log2(r["n"] / total))
+        return F.when(total > 0, ent).otherwise(F.lit(0.0))
+
+    return df.select("review_id", A.let(chars, entropy).alias("entropy")).withColumn("is_low", F.col("entropy") < bits)
 
 
 def style_anomalies(df: DataFrame) -> DataFrame:
@@ -302,16 +304,20 @@ def repeated_words(df: DataFrame, n: int = 3, skip: Sequence[str] = ("the", "and
 def repeated_phrases(df: DataFrame, lo: int = 3, hi: int = 5, n: int = 2, score: float = 0.25) -> DataFrame:
     """The shortest repeated phrase of lo..hi words, earliest first start; its number of starts."""
     clean = F.regexp_replace(F.lower(text_or_empty("text")), ASCII_PUNCT_RE, "")
-    w = F.filter(F.split(clean, r"(?U)\s+"), lambda p: p != "")
-    best = F.lit(None)
-    for size in range(hi, lo - 1, -1):
-        found = A.first_repeated(A.item_runs(A.ngrams(w, size)), n)
-        cand = F.struct(found["v"].alias("v"), found["n"].alias("n"), F.lit(size).alias("L"))
-        best = F.when(found.isNotNull(), cand).otherwise(best)
-    x = df.select("review_id", best.alias("_b")).filter(F.col("_b").isNotNull())
+    split = F.filter(F.split(clean, r"(?U)\s+"), lambda p: p != "")
+
+    def candidates(w: Column) -> Column:
+        found = [
+            F.struct(F.lit(size).alias("L"), A.first_repeated(A.item_runs(A.ngrams(w, size)), n).alias("f"))
+            for size in range(lo, hi + 1)
+        ]
+        # The smallest phrase length with a repeat wins: L leads the struct order.
+        return F.array_min(F.filter(F.array(*found), lambda c: c["f"].isNotNull()))
+
+    x = df.select("review_id", A.let(split, candidates).alias("_b")).filter(F.col("_b").isNotNull())
     return x.select(
-        "review_id", F.col("_b.v").alias("phrase"), F.col("_b.L").cast("int").alias("phrase_words"),
-        F.col("_b.n").cast("int").alias("occurrences"), F.lit(score).alias("score"),
+        "review_id", F.col("_b.f.v").alias("phrase"), F.col("_b.L").cast("int").alias("phrase_words"),
+        F.col("_b.f.n").cast("int").alias("occurrences"), F.lit(score).alias("score"),
     )
 
 

@@ -9,10 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "reviewlens") -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "reviewlens",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``driver_memory`` matters for local runs, where the tasks run inside the
+    driver's JVM; on a cluster, executor sizes come from the submit settings.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
