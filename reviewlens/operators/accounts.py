@@ -233,6 +233,26 @@ def blocklist_entries(blocklist: DataFrame, as_of=None, at: Column | None = None
     return b
 
 
+def refresh_blocklist(blocklist: DataFrame, internal_feed: str = "internal") -> DataFrame:
+    """Entries of partner feeds that the internal list lacks, one row per normalized (type, value).
+
+    Types are normalized to IP, ACCOUNT or DOMAIN (others are unsupported and
+    dropped); IP and domain values are lower-cased, account IDs upper-cased.
+    Inactive or expired partner entries are still taken over. The anti-join
+    and the grouping both shuffle on (entity_type, value).
+    """
+    t = F.upper(wtrim("entity_type"))
+    kind = F.when(t.isin("IP", "IP_ADDRESS"), "IP").when(t.isin("ACCOUNT", "REVIEWER_ID"), "ACCOUNT").when(t == "DOMAIN", "DOMAIN")
+    v = wtrim("value")
+    value = F.when(kind == "ACCOUNT", F.upper(v)).otherwise(F.lower(v))
+    norm = blocklist.select("feed", kind.alias("entity_type"), value.alias("value")).filter(F.col("entity_type").isNotNull())
+    internal = norm.filter(F.col("feed") == internal_feed).select("entity_type", "value")
+    partner = norm.filter(F.col("feed") != internal_feed)
+    new = partner.join(internal, ["entity_type", "value"], "left_anti")
+    out = new.groupBy("entity_type", "value").agg(F.sort_array(F.collect_set("feed")).alias("feeds"))
+    return out.withColumn("status", F.lit("ACTIVE"))
+
+
 def account_clusters(reviews: DataFrame, reviewers: DataFrame, blocklist: DataFrame, as_of, min_suspicious: int = 3) -> DataFrame:
     """Products whose reviewers of the last day are mostly brand-new or blocklisted accounts."""
     r = as_of_reviews(reviews, as_of).filter(in_last(as_of, hours=24)).select(norm_product("product_id").alias("product_id"), "reviewer_id").distinct()

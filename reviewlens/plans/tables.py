@@ -16,6 +16,7 @@ from reviewlens.operators import reports as Q
 from reviewlens.operators import scoring as R
 from reviewlens.operators import validation as V
 from reviewlens.operators.accounts import new_account_volume as _nav
+from reviewlens.operators.accounts import refresh_blocklist
 from reviewlens.operators.accounts import rating_bias as _rb
 from reviewlens.operators.content import extreme_sentiment as _es
 from reviewlens.operators.content import lexicon_term_hits as _lth
@@ -327,3 +328,29 @@ def split_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_reports(spark: SparkSession, folder: str) -> DataFrame:
     return V.validate_reports(Tables(spark, folder).reports).select("report_id", "is_valid", "errors", "comment_clean", "status", "priority")
+
+
+def blocklist_refresh(spark: SparkSession, folder: str, internal_feed: str = "internal") -> DataFrame:
+    """Partner blocklist entries to add to the internal list."""
+    return refresh_blocklist(Tables(spark, folder).blocklist, internal_feed)
+
+
+# Brute-force statement of the blocklist refresh, for comparison in tests.
+BLOCKLIST_REFRESH_SQL = """
+WITH n AS (
+  SELECT feed,
+         CASE WHEN upper(trim(entity_type)) IN ('IP', 'IP_ADDRESS') THEN 'IP'
+              WHEN upper(trim(entity_type)) IN ('ACCOUNT', 'REVIEWER_ID') THEN 'ACCOUNT'
+              WHEN upper(trim(entity_type)) = 'DOMAIN' THEN 'DOMAIN' END AS entity_type,
+         trim(value) AS v
+  FROM blocklist
+), m AS (
+  SELECT feed, entity_type, CASE WHEN entity_type = 'ACCOUNT' THEN upper(v) ELSE lower(v) END AS value
+  FROM n WHERE entity_type IS NOT NULL
+)
+SELECT entity_type, value, list_sort(list(DISTINCT feed)) AS feeds, 'ACTIVE' AS status
+FROM m
+WHERE feed <> 'internal'
+  AND NOT EXISTS (SELECT 1 FROM m i WHERE i.feed = 'internal' AND i.entity_type = m.entity_type AND i.value = m.value)
+GROUP BY entity_type, value
+"""
