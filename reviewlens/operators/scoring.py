@@ -51,7 +51,8 @@ class RuleContext:
 
 
 def _ids(df: DataFrame) -> DataFrame:
-    return df.select("review_id").distinct()
+    """The review IDs a detector emitted; duplicates are removed once, after all rules are combined."""
+    return df.select("review_id")
 
 
 def _keyword_rule(ctx: RuleContext, p: dict) -> DataFrame:
