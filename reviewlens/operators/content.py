@@ -302,22 +302,20 @@ def repeated_words(df: DataFrame, n: int = 3, skip: Sequence[str] = ("the", "and
 
 
 def repeated_phrases(df: DataFrame, lo: int = 3, hi: int = 5, n: int = 2, score: float = 0.25) -> DataFrame:
-    """The shortest repeated phrase of lo..hi words, earliest first start; its number of starts."""
+    """The shortest repeated phrase of lo..hi words, earliest first start; its number of starts.
+
+    Only phrases of ``lo`` words need to be examined: when a longer phrase
+    starts at n or more positions, its first ``lo`` words start at those same
+    positions, so a phrase of ``lo`` words repeats as well and, being
+    shorter, wins. ``hi`` therefore never changes the result (for hi >= lo).
+    """
     clean = F.regexp_replace(F.lower(text_or_empty("text")), ASCII_PUNCT_RE, "")
     split = F.filter(F.split(clean, r"(?U)\s+"), lambda p: p != "")
-
-    def candidates(w: Column) -> Column:
-        found = [
-            F.struct(F.lit(size).alias("L"), A.first_repeated(A.item_runs(A.ngrams(w, size)), n).alias("f"))
-            for size in range(lo, hi + 1)
-        ]
-        # The smallest phrase length with a repeat wins: L leads the struct order.
-        return F.array_min(F.filter(F.array(*found), lambda c: c["f"].isNotNull()))
-
-    x = df.select("review_id", A.let(split, candidates).alias("_b")).filter(F.col("_b").isNotNull())
+    found = A.first_repeated(A.item_runs(A.ngrams(split, lo)), n)
+    x = df.select("review_id", found.alias("_b")).filter(F.col("_b").isNotNull())
     return x.select(
-        "review_id", F.col("_b.f.v").alias("phrase"), F.col("_b.L").cast("int").alias("phrase_words"),
-        F.col("_b.f.n").cast("int").alias("occurrences"), F.lit(score).alias("score"),
+        "review_id", F.col("_b.v").alias("phrase"), F.lit(lo).cast("int").alias("phrase_words"),
+        F.col("_b.n").cast("int").alias("occurrences"), F.lit(score).alias("score"),
     )
 
 
