@@ -68,3 +68,49 @@ SELECT review_id, status_n AS status, actor AS analyst, note, ts AS decided_at,
        CASE WHEN status_n = 'abusive' THEN category END AS category, status_n = 'removed' AS is_deleted
 FROM l
 """
+
+FLAGS = """
+fl AS (
+  SELECT DISTINCT event_id, review_id, coalesce(category, 'other') AS category, ts AS flagged_at
+  FROM decisions WHERE lower(trim(action)) = 'flag'
+)"""
+
+FLAG_TREND_SQL = f"""
+WITH {FLAGS}, days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-03-01', DATE '2024-06-01', INTERVAL 1 DAY) AS t(d)
+)
+SELECT day, count(fl.event_id) AS flags, count(fl.event_id) FILTER (WHERE fl.category = 'spam') AS spam_flags
+FROM days LEFT JOIN fl ON CAST(fl.flagged_at AS DATE) = days.day
+GROUP BY day
+"""
+
+CATEGORY_BREAKDOWN_SQL = f"""
+WITH {FLAGS}, k AS (
+  SELECT * FROM fl WHERE flagged_at >= TIMESTAMP '2024-04-01' AND flagged_at < TIMESTAMP '2024-05-01'
+)
+SELECT category, count(*) AS flags, count(DISTINCT review_id) AS reviews, count(*) / (SELECT count(*) FROM k) AS share
+FROM k GROUP BY category
+"""
+
+TOP_FLAGGED_PRODUCTS_SQL = f"""
+WITH {CURRENT}, {FLAGS}, p AS (
+  SELECT upper(trim(c.product_id)) AS product_id, count(DISTINCT c.review_id) AS flagged_reviews, count(*) AS flags
+  FROM cur c JOIN fl ON fl.review_id = c.review_id GROUP BY 1
+), r AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY flagged_reviews DESC, product_id) AS INTEGER) AS rank FROM p
+)
+SELECT r.product_id, pr.name, r.flagged_reviews, r.flags, r.rank
+FROM r LEFT JOIN products pr ON upper(trim(pr.product_id)) = r.product_id
+WHERE r.rank <= 10
+"""
+
+NEW_ACCOUNT_NO_ORDERS_SQL = f"""
+WITH {CURRENT}
+SELECT c.review_id, c.reviewer_id,
+       CAST(floor((epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(a.created_at)) / 86400000000.0) AS INTEGER) AS account_age_days,
+       a.total_orders
+FROM cur c JOIN reviewers a USING (reviewer_id)
+WHERE c.ts BETWEEN TIMESTAMP '2024-05-30 00:00:00' AND TIMESTAMP '2024-05-31 00:00:00'
+  AND floor((epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(a.created_at)) / 86400000000.0) <= 7
+  AND a.total_orders <= 0
+"""

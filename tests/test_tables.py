@@ -16,6 +16,10 @@ CASES = [
     (tables.audit_trail, table_sql.AUDIT_TRAIL_SQL),
     (tables.moderation_apply_decisions, table_sql.MODERATION_APPLY_DECISIONS_SQL),
     (tables.blocklist_refresh, tables.BLOCKLIST_REFRESH_SQL),
+    (tables.flag_trend, table_sql.FLAG_TREND_SQL),
+    (tables.category_breakdown, table_sql.CATEGORY_BREAKDOWN_SQL),
+    (tables.top_flagged_products, table_sql.TOP_FLAGGED_PRODUCTS_SQL),
+    (tables.new_account_no_orders, table_sql.NEW_ACCOUNT_NO_ORDERS_SQL),
 ]
 
 
