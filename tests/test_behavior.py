@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from compare import assert_same, duck
 
 from reviewlens.operators import windows as W
-from reviewlens.plans import behavior
+from reviewlens.plans import behavior, behavior_sql
 
 
 def _reviews(spark, minutes, product="B01", start=dt.datetime(2024, 3, 1)):
@@ -41,3 +43,33 @@ def test_burst_members_match_brute_force(spark, sf001):
 
 def test_velocity_buckets_match_sql(spark, sf001):
     assert_same(behavior.velocity_buckets(spark, sf001), duck(sf001, behavior.VELOCITY_BUCKETS_SQL))
+
+
+BEHAVIOR_CASES = [
+    (behavior.polarity_bursts, "POLARITY_BURSTS_SQL"),
+    (behavior.new_account_activity, "NEW_ACCOUNT_ACTIVITY_SQL"),
+    (behavior.spam_accounts, "SPAM_ACCOUNTS_SQL"),
+    (behavior.rating_outliers, "RATING_OUTLIERS_SQL"),
+    (behavior.ip_activity, "IP_ACTIVITY_SQL"),
+    (behavior.rapid_new_account, "RAPID_NEW_ACCOUNT_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", BEHAVIOR_CASES, ids=[c[1] for c in BEHAVIOR_CASES])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_behavior_matches_sql(spark, data_root, which, job, sql):
+    folder = os.path.join(data_root, which)
+    want = duck(folder, getattr(behavior_sql, sql))
+    assert_same(job(spark, folder), want, list(want.columns))
+
+
+def test_rapid_new_account_counts_the_last_hour(spark):
+    # Made-up account and reviews: signed up at 10:00, seven reviews from 10:05 to 10:35, one a day later.
+    start = dt.datetime(2024, 3, 1, 10, 0)
+    reviews = spark.createDataFrame(
+        [(f"R{i}", "A1", start + dt.timedelta(minutes=5 + 5 * i)) for i in range(7)] + [("R9", "A1", start + dt.timedelta(days=1, minutes=1))],
+        "review_id string, reviewer_id string, ts timestamp",
+    )
+    reviewers = spark.createDataFrame([("A1", start), ("A2", None)], "reviewer_id string, created_at timestamp")
+    got = {r.review_id: r.hour_count for r in W.rapid_new_account(reviews, reviewers).collect()}
+    assert got == {"R5": 6, "R6": 7}
