@@ -296,7 +296,8 @@ def hourly_buckets(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("review_count"),
         F.count_if(F.col("rating") >= 4).alias("positive_count"),
         F.count_if(F.col("rating") <= 2).alias("negative_count"),
-        F.sum(F.when(valid, F.col("rating"))).cast("long").alias("rating_sum"),
+        # An empty sum is 0; only the mean of no ratings is undefined (null).
+        F.coalesce(F.sum(F.when(valid, F.col("rating"))), F.lit(0)).cast("long").alias("rating_sum"),
         F.avg(F.when(valid, F.col("rating"))).alias("rating_mean"),
     )
 
