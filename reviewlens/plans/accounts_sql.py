@@ -138,3 +138,107 @@ WITH {CURRENT}, {UPTO}, per AS (
 SELECT reviewer_id, reasons, CASE WHEN len(reasons) = 0 THEN 'Low' WHEN len(reasons) = 1 THEN 'Medium' ELSE 'High' END AS confidence
 FROM x
 """
+
+REVIEWER_SPIKE_SQL = f"""
+WITH {CURRENT}, f AS (SELECT * FROM cur WHERE ts IS NOT NULL AND ts <= {AS_OF}),
+w AS (
+  SELECT reviewer_id,
+         count(*) FILTER (WHERE ts >= {AS_OF} - INTERVAL 1 HOUR) AS hour_count,
+         count(*) FILTER (WHERE ts >= {AS_OF} - INTERVAL 7 DAY) AS week_count,
+         arg_max(review_id, struct_pack(t := ts, r := review_id)) AS newest_review_id
+  FROM f GROUP BY 1
+)
+SELECT * FROM w WHERE week_count >= 10 AND 168 * hour_count > 3 * week_count
+"""
+
+PRODUCT_GROWTH_SPIKE_SQL = f"""
+WITH {CURRENT}, f AS (SELECT review_id, upper(trim(product_id)) AS product_id, ts FROM cur WHERE ts IS NOT NULL AND ts <= {AS_OF}),
+p AS (
+  SELECT product_id,
+         count(*) FILTER (WHERE ts >= {AS_OF} - INTERVAL 24 HOUR) AS c,
+         count(*) FILTER (WHERE ts >= {AS_OF} - INTERVAL 8 DAY AND ts < {AS_OF} - INTERVAL 24 HOUR) AS b
+  FROM f GROUP BY 1
+)
+SELECT f.review_id, f.product_id, p.c AS current_count, p.b AS baseline_count
+FROM f JOIN p USING (product_id)
+WHERE f.ts >= {AS_OF} - INTERVAL 24 HOUR
+  AND ((p.b = 0 AND p.c > 50) OR (p.b > 0 AND p.c - p.b >= 50 AND (p.c - p.b) >= 2 * p.b))
+"""
+
+NEW_PRODUCT_VOLUME_SQL = f"""
+WITH {CURRENT}, f AS (SELECT review_id, upper(trim(product_id)) AS product_id, rating, ts FROM cur WHERE ts IS NOT NULL AND ts <= {AS_OF}),
+pr AS (
+  SELECT upper(trim(product_id)) AS product_id, launched_at FROM products
+  WHERE launched_at IS NOT NULL
+    AND floor((epoch_us({AS_OF}) - epoch_us(launched_at)) / 86400000000.0) BETWEEN 0 AND 60
+)
+SELECT pr.product_id, pr.launched_at, count(*) AS review_count, avg(f.rating) FILTER (WHERE f.rating BETWEEN 1 AND 5) AS mean_rating
+FROM pr JOIN f ON f.product_id = pr.product_id AND f.ts >= pr.launched_at
+GROUP BY pr.product_id, pr.launched_at
+HAVING count(*) >= 20 AND avg(f.rating) FILTER (WHERE f.rating BETWEEN 1 AND 5) >= 4.5
+"""
+
+SELLER_AFFINITY_SQL = f"""
+WITH {CURRENT}, f AS (
+  SELECT c.reviewer_id, upper(trim(c.product_id)) AS product_id, c.rating, coalesce(c.seller_id, p.seller_id) AS seller_id
+  FROM cur c LEFT JOIN products p ON upper(trim(p.product_id)) = upper(trim(c.product_id))
+  WHERE c.ts IS NOT NULL
+)
+SELECT reviewer_id, seller_id, count(*) AS reviews, count(DISTINCT product_id) AS products,
+       avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+FROM f WHERE seller_id IS NOT NULL GROUP BY 1, 2
+HAVING count(*) >= 10 AND count(DISTINCT product_id) >= 3 AND avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) >= 4
+"""
+
+IP_PROFILES_SQL = f"""
+WITH {CURRENT}, f AS (
+  SELECT reviewer_id, trim(ip) AS ip FROM cur
+  WHERE ts IS NOT NULL AND ts <= {AS_OF} AND ts >= {AS_OF} - INTERVAL 24 HOUR AND ip IS NOT NULL AND trim(ip) <> ''
+), listed AS (
+  SELECT DISTINCT lower(trim(value)) AS v FROM blocklist
+  WHERE upper(trim(entity_type)) IN ('IP', 'IP_ADDRESS') AND active IS DISTINCT FROM false
+    AND (expires_at IS NULL OR expires_at > {AS_OF})
+), p AS (
+  SELECT ip, count(DISTINCT reviewer_id) AS accounts, count(*) AS reviews, lower(ip) IN (SELECT v FROM listed) AS listed
+  FROM f GROUP BY ip
+)
+SELECT ip, accounts, reviews, listed, CASE WHEN listed THEN 'critical' ELSE 'high' END AS severity
+FROM p WHERE listed OR accounts > 5
+"""
+
+ACCOUNT_CLUSTERS_SQL = f"""
+WITH {CURRENT}, f AS (
+  SELECT DISTINCT upper(trim(product_id)) AS product_id, reviewer_id FROM cur
+  WHERE ts IS NOT NULL AND ts <= {AS_OF} AND ts >= {AS_OF} - INTERVAL 24 HOUR
+), young AS (
+  SELECT reviewer_id FROM reviewers WHERE created_at >= {AS_OF} - INTERVAL 7 DAY
+), listed AS (
+  SELECT DISTINCT lower(trim(value)) AS v FROM blocklist
+  WHERE upper(trim(entity_type)) IN ('ACCOUNT', 'REVIEWER_ID') AND active IS DISTINCT FROM false
+    AND (expires_at IS NULL OR expires_at > {AS_OF})
+), s AS (
+  SELECT product_id, reviewer_id,
+         reviewer_id IN (SELECT reviewer_id FROM young) OR lower(reviewer_id) IN (SELECT v FROM listed) AS susp
+  FROM f
+), p AS (
+  SELECT product_id, count(*) AS reviewers, count(*) FILTER (WHERE susp) AS suspicious,
+         coalesce(list_sort(list(reviewer_id) FILTER (WHERE susp)), []) AS suspicious_ids
+  FROM s GROUP BY 1
+)
+SELECT * FROM p WHERE suspicious > 3 AND suspicious > 0.5 * reviewers
+"""
+
+SHARED_ORIGIN_FLAG_REFRESH_SQL = f"""
+WITH {CURRENT}, f AS (
+  SELECT review_id, ts, nullif(trim(ip), '') AS ip, nullif(trim(device_id), '') AS device_id FROM cur
+  WHERE ts BETWEEN {AS_OF} - INTERVAL 24 HOUR AND {AS_OF}
+), k AS (
+  SELECT 'ip' AS key_kind, ip AS key_value, review_id, ts FROM f WHERE ip IS NOT NULL
+  UNION ALL SELECT 'device_id', device_id, review_id, ts FROM f WHERE device_id IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY key_kind, key_value ORDER BY ts DESC, review_id DESC) AS k FROM k
+)
+SELECT key_kind, key_value, count(*) AS review_count, arg_min(review_id, k) AS newest_review_id,
+       list(review_id ORDER BY k) FILTER (WHERE k <= 5) AS evidence
+FROM r GROUP BY 1, 2 HAVING count(*) >= 5
+"""

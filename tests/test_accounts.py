@@ -16,6 +16,13 @@ CASES = [
     (accounts.daily_account_flags, accounts_sql.DAILY_ACCOUNT_FLAGS_SQL),
     (accounts.new_account_volume, accounts_sql.NEW_ACCOUNT_VOLUME_SQL),
     (accounts.suspicious_accounts, accounts_sql.SUSPICIOUS_ACCOUNTS_SQL),
+    (accounts.reviewer_spike, accounts_sql.REVIEWER_SPIKE_SQL),
+    (accounts.product_growth_spike, accounts_sql.PRODUCT_GROWTH_SPIKE_SQL),
+    (accounts.new_product_volume, accounts_sql.NEW_PRODUCT_VOLUME_SQL),
+    (accounts.seller_affinity, accounts_sql.SELLER_AFFINITY_SQL),
+    (accounts.ip_profiles, accounts_sql.IP_PROFILES_SQL),
+    (accounts.account_clusters, accounts_sql.ACCOUNT_CLUSTERS_SQL),
+    (accounts.shared_origin_flag_refresh, accounts_sql.SHARED_ORIGIN_FLAG_REFRESH_SQL),
 ]
 
 
