@@ -22,7 +22,7 @@ CASES = [
     (accounts.seller_affinity, accounts_sql.SELLER_AFFINITY_SQL),
     (accounts.ip_profiles, accounts_sql.IP_PROFILES_SQL),
     (accounts.account_clusters, accounts_sql.ACCOUNT_CLUSTERS_SQL),
-    (accounts.shared_origin_flag_refresh, accounts_sql.SHARED_ORIGIN_FLAG_REFRESH_SQL),
+    (accounts.shared_origin_flags, accounts_sql.SHARED_ORIGIN_FLAG_REFRESH_SQL),
 ]
 
 
