@@ -242,3 +242,75 @@ SELECT key_kind, key_value, count(*) AS review_count, arg_min(review_id, k) AS n
        list(review_id ORDER BY k) FILTER (WHERE k <= 5) AS evidence
 FROM r GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+BEHAVIOR_POINTS = f"""
+bp AS (
+  SELECT c.reviewer_id, c.ts, c.rating, c.verified, nullif(lower(trim(p.category)), '') AS category
+  FROM cur c LEFT JOIN products p ON upper(trim(p.product_id)) = upper(trim(c.product_id))
+  WHERE c.ts IS NOT NULL AND c.ts <= {AS_OF}
+), bb AS (
+  SELECT DISTINCT reviewer_id FROM (
+    SELECT reviewer_id, ts, lead(ts, 5) OVER (PARTITION BY reviewer_id ORDER BY ts) AS ts6 FROM bp
+  ) WHERE ts6 - ts < INTERVAL 24 HOUR
+), bs AS (
+  SELECT reviewer_id,
+    reviewer_id IN (SELECT reviewer_id FROM bb) AS burst,
+    count(*) FILTER (WHERE verified IS DISTINCT FROM true) >= 0.7 * count(*) AS unverified,
+    count(*) >= 3 AND count(DISTINCT category) < 3 AS narrow,
+    coalesce(greatest(count(*) FILTER (WHERE rating = 1), count(*) FILTER (WHERE rating = 5))
+             >= 0.9 * count(*) FILTER (WHERE rating BETWEEN 1 AND 5)
+             AND count(*) FILTER (WHERE rating BETWEEN 1 AND 5) > 0, false) AS extreme
+  FROM bp GROUP BY 1
+), scores AS (
+  SELECT reviewer_id,
+    CAST(20 * burst::INT + 30 * unverified::INT + 15 * narrow::INT + 25 * extreme::INT AS INTEGER) AS score,
+    list_filter([CASE WHEN burst THEN 'burst' END, CASE WHEN unverified THEN 'unverified' END,
+                 CASE WHEN narrow THEN 'narrow' END, CASE WHEN extreme THEN 'extreme' END], lambda x: x IS NOT NULL) AS reasons
+  FROM bs
+)"""
+
+REVIEWER_BEHAVIOR_SCORE_SQL = f"""
+WITH {CURRENT}, {BEHAVIOR_POINTS}
+SELECT * FROM scores
+"""
+
+REVIEWER_OUTLIERS_SQL = f"""
+WITH {CURRENT}, f AS (SELECT * FROM cur WHERE ts IS NOT NULL AND ts <= {AS_OF}),
+per AS (
+  SELECT reviewer_id,
+    count(*) FILTER (WHERE ts >= {AS_OF} - INTERVAL 30 DAY) AS n30,
+    count(DISTINCT upper(trim(product_id))) FILTER (WHERE ts >= {AS_OF} - INTERVAL 30 DAY) AS p30,
+    avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS rm
+  FROM f GROUP BY 1
+), g AS (SELECT avg(rm) AS gm, stddev_samp(rm) AS gsd FROM per),
+z AS (SELECT per.*, CASE WHEN g.gsd > 0 THEN (rm - g.gm) / g.gsd END AS z FROM per, g),
+r AS (
+  SELECT reviewer_id, n30, p30, z,
+    list_filter([CASE WHEN n30 > 50 THEN 'high_volume' END, CASE WHEN n30 > 20 AND p30 < 5 THEN 'narrow_volume' END,
+                 CASE WHEN z > 3 THEN 'rating_z' END], lambda x: x IS NOT NULL) AS reasons,
+    (CASE WHEN n30 > 50 THEN 0.4 ELSE 0 END) + (CASE WHEN n30 > 20 AND p30 < 5 THEN 0.5 ELSE 0 END) AS score
+  FROM z
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+SELLER_RISK_SQL = f"""
+WITH {CURRENT}, {BEHAVIOR_POINTS}, f AS (
+  SELECT c.review_id, c.reviewer_id, coalesce(c.seller_id, p.seller_id) AS seller_id
+  FROM cur c LEFT JOIN products p ON upper(trim(p.product_id)) = upper(trim(c.product_id))
+  WHERE c.ts IS NOT NULL
+), flagged AS (SELECT DISTINCT review_id FROM decisions WHERE lower(trim(action)) = 'flag'),
+susp AS (SELECT reviewer_id FROM scores WHERE score > 0),
+x AS (
+  SELECT f.*, f.review_id IN (SELECT review_id FROM flagged) AS fl, f.reviewer_id IN (SELECT reviewer_id FROM susp) AS sr
+  FROM f WHERE seller_id IS NOT NULL
+), s AS (
+  SELECT seller_id, count(*) AS review_count, count(*) FILTER (WHERE fl) / count(*) AS flagged_share,
+         count(*) FILTER (WHERE sr) / count(*) AS suspicious_author_share,
+         count(DISTINCT reviewer_id) FILTER (WHERE sr) AS suspicious_reviewers
+  FROM x GROUP BY 1 HAVING count(*) >= 10
+)
+SELECT *, CAST((CASE WHEN flagged_share >= 0.3 THEN 40 ELSE 0 END) + (CASE WHEN suspicious_author_share >= 0.2 THEN 30 ELSE 0 END)
+               + (CASE WHEN suspicious_reviewers >= 3 THEN 20 ELSE 0 END) AS INTEGER) AS score
+FROM s
+"""

@@ -106,3 +106,42 @@ WITH {CURRENT}, f AS (
 )
 SELECT * FROM c WHERE hour_count > 5
 """
+
+HOURS = f"""
+{CURRENT}, f AS (SELECT review_id, upper(trim(product_id)) AS product_id, ts FROM cur WHERE ts IS NOT NULL),
+h AS (SELECT product_id, date_trunc('hour', ts) AS window_start, count(*) AS n FROM f GROUP BY 1, 2)"""
+
+VOLUME_ZSCORE_SQL = f"""
+WITH {HOURS}, s AS (
+  SELECT a.product_id, a.window_start, a.n AS review_count, count(b.n) AS k, avg(b.n) AS m, stddev_pop(b.n) AS sd
+  FROM h a JOIN h b ON a.product_id = b.product_id AND b.window_start >= a.window_start - INTERVAL 7 DAY AND b.window_start < a.window_start
+  GROUP BY 1, 2, 3
+)
+SELECT product_id, window_start, review_count, m AS baseline_mean, sd AS baseline_sd,
+       CASE WHEN sd > 0 THEN (review_count - m) / sd ELSE 10.0 END AS z
+FROM s WHERE k >= 2 AND ((sd > 0 AND (review_count - m) / sd > 3) OR (sd = 0 AND review_count > m))
+"""
+
+ROLLING_VELOCITY_SQL = f"""
+WITH {HOURS}
+SELECT h.product_id, h.window_start, h.n AS hour_count,
+  (SELECT count(*) FROM f WHERE f.product_id = h.product_id AND f.ts >= h.window_start - INTERVAL 23 HOUR AND f.ts < h.window_start + INTERVAL 1 HOUR) AS day_count,
+  (SELECT count(*) FROM f WHERE f.product_id = h.product_id AND f.ts >= h.window_start - INTERVAL 167 HOUR AND f.ts < h.window_start + INTERVAL 1 HOUR) / 168.0 AS week_mean
+FROM h
+"""
+
+PRODUCT_RATE_SPIKE_SQL = f"""
+WITH {CURRENT}, f AS (SELECT review_id, upper(trim(product_id)) AS product_id, ts FROM cur WHERE ts IS NOT NULL),
+e AS (
+  SELECT product_id, to_timestamp(floor(epoch(ts) / 300) * 300 + 300) AT TIME ZONE 'UTC' AS window_end, review_id FROM f
+), c AS (
+  SELECT product_id, window_end, count(*) AS window_count, list_sort(list(review_id)) AS review_ids FROM e
+  WHERE window_end BETWEEN TIMESTAMP '2024-03-01 00:05:00' AND TIMESTAMP '2024-05-31 00:00:00'
+  GROUP BY 1, 2
+), b AS (
+  SELECT c.product_id, c.window_end, c.window_count, c.review_ids,
+    (SELECT count(*) FROM f WHERE f.product_id = c.product_id AND f.ts >= c.window_end - INTERVAL 24 HOUR AND f.ts < c.window_end) AS day_count
+  FROM c
+)
+SELECT product_id, window_end, window_count, day_count, review_ids FROM b WHERE day_count > 0 AND 96 * window_count > day_count
+"""

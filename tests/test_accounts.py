@@ -23,6 +23,9 @@ CASES = [
     (accounts.ip_profiles, accounts_sql.IP_PROFILES_SQL),
     (accounts.account_clusters, accounts_sql.ACCOUNT_CLUSTERS_SQL),
     (accounts.shared_origin_flags, accounts_sql.SHARED_ORIGIN_FLAG_REFRESH_SQL),
+    (accounts.reviewer_behavior_score, accounts_sql.REVIEWER_BEHAVIOR_SCORE_SQL),
+    (accounts.reviewer_outliers, accounts_sql.REVIEWER_OUTLIERS_SQL),
+    (accounts.seller_risk, accounts_sql.SELLER_RISK_SQL),
 ]
 
 

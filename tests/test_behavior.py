@@ -52,6 +52,9 @@ BEHAVIOR_CASES = [
     (behavior.rating_outliers, "RATING_OUTLIERS_SQL"),
     (behavior.ip_activity, "IP_ACTIVITY_SQL"),
     (behavior.rapid_new_account, "RAPID_NEW_ACCOUNT_SQL"),
+    (behavior.volume_zscore, "VOLUME_ZSCORE_SQL"),
+    (behavior.rolling_velocity, "ROLLING_VELOCITY_SQL"),
+    (behavior.product_rate_spike, "PRODUCT_RATE_SPIKE_SQL"),
 ]
 
 
