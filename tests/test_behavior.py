@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same, duck
 
 from reviewlens.operators import windows as W
-from reviewlens.plans import behavior, behavior_sql
+from reviewlens.plans import accounts, behavior, behavior_sql
 
 
 def _reviews(spark, minutes, product="B01", start=dt.datetime(2024, 3, 1)):
@@ -54,7 +54,7 @@ BEHAVIOR_CASES = [
     (behavior.rapid_new_account, "RAPID_NEW_ACCOUNT_SQL"),
     (behavior.volume_zscore, "VOLUME_ZSCORE_SQL"),
     (behavior.rolling_velocity, "ROLLING_VELOCITY_SQL"),
-    (behavior.product_rate_spike, "PRODUCT_RATE_SPIKE_SQL"),
+    (accounts.product_rate_spike, "PRODUCT_RATE_SPIKE_SQL"),
 ]
 
 
