@@ -100,3 +100,65 @@ def rating_text_mismatch(text, title, rating):
         reasons.append("title_only")
         points += 25
     return (reasons, points) if points > 0 else None
+
+
+def _whole(low, term):
+    return len(re.findall(r"(?<!\w)" + re.escape(term) + r"(?!\w)", low))
+
+
+def sentiment_counts(text, positive, negative):
+    toks = re.findall(r"\w+", (text or "").lower())
+    pos = {t for t in positive if re.fullmatch(r"\w+", t)}
+    neg = {t for t in negative if re.fullmatch(r"\w+", t)}
+    return sum(t in pos for t in toks), sum(t in neg for t in toks)
+
+
+def extreme_sentiment(text, positive, negative):
+    p, n = sentiment_counts(text, positive, negative)
+    if p + n == 0:
+        return None
+    ratio = (p - n) / (p + n)
+    return (p, n, round(ratio, 9)) if abs(ratio) >= 0.7 else None
+
+
+def moderate(text, spam, hate, illegal, positive, negative):
+    low = (text or "").lower()
+    p, n = sentiment_counts(text, positive, negative)
+    reasons = []
+    if any(_whole(low, t) for t in spam):
+        reasons.append("spam")
+    if any(_whole(low, t) for t in hate):
+        reasons.append("hate")
+    if p + n > 0 and (p - n) / (p + n) <= -0.7:
+        reasons.append("very_negative")
+    if any(_whole(low, t) for t in illegal):
+        reasons.append("illegal")
+    if len((text or "").split()) < 10 and not re.search(r"\w\w", text or ""):
+        reasons.append("gibberish")
+    return reasons or None
+
+
+def weighted_patterns(text, praise, commercial, criticism):
+    low = (text or "").lower()
+    found = []
+    if any(t in low for t in praise):
+        found.append(("generic_praise", 0.6))
+    if re.search(r"\b(\w+)\s+\1\s+\1\b", low):
+        found.append(("word_run", 0.7))
+    if sum(1 for t in set(commercial) if t in low) >= 2:
+        found.append(("commercial", 0.9))
+    if any(t in low for t in criticism):
+        found.append(("generic_criticism", 0.5))
+    if not found:
+        return None
+    return [n for n, _ in found], round(sum(w for _, w in found), 9)
+
+
+def keyword_stuffing(text, spam):
+    low = (text or "").lower()
+    counts = {t: _whole(low, t) for t in sorted(set(spam))}
+    kc = sum(counts.values())
+    tw = len((text or "").split())
+    if tw == 0 or not (kc >= 5 or kc / tw >= 0.15):
+        return None
+    return kc, tw, [t for t, c in counts.items() if c > 0]
