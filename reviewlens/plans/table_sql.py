@@ -114,3 +114,81 @@ WHERE c.ts BETWEEN TIMESTAMP '2024-05-30 00:00:00' AND TIMESTAMP '2024-05-31 00:
   AND floor((epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(a.created_at)) / 86400000000.0) <= 7
   AND a.total_orders <= 0
 """
+
+DAYS = "CAST(floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS INTEGER)"
+
+ENRICH_REVIEWS_SQL = f"""
+WITH {CURRENT}
+SELECT c.review_id, upper(trim(c.product_id)) AS product_id, c.reviewer_id, c.ts, c.rating, a.country AS reviewer_country,
+       {DAYS.format(a="a.created_at", b="c.ts")} AS account_age_days, p.name AS product_name,
+       coalesce(nullif(trim(p.category), ''), 'UNKNOWN') AS category, p.brand, coalesce(c.seller_id, p.seller_id) AS seller_id,
+       {DAYS.format(a="p.launched_at", b="c.ts")} AS product_age_days
+FROM cur c LEFT JOIN reviewers a USING (reviewer_id)
+LEFT JOIN products p ON upper(trim(p.product_id)) = upper(trim(c.product_id))
+"""
+
+BLOCKLIST_MATCHES_SQL = f"""
+WITH {CURRENT}, b AS (
+  SELECT CASE WHEN upper(trim(entity_type)) IN ('IP', 'IP_ADDRESS') THEN 'IP'
+              WHEN upper(trim(entity_type)) IN ('ACCOUNT', 'REVIEWER_ID') THEN 'ACCOUNT'
+              WHEN upper(trim(entity_type)) = 'DOMAIN' THEN 'DOMAIN' END AS entity_type,
+         lower(trim(value)) AS value, upper(trim(severity)) AS sev, lower(trim(reason)) AS reason, expires_at
+  FROM blocklist WHERE active IS DISTINCT FROM false
+), links AS (
+  SELECT review_id, ts, regexp_replace(l, '[.,!?)]+$', '') AS link
+  FROM (SELECT review_id, ts, unnest(regexp_extract_all(coalesce(text, ''), '(?i)(?:https?://|www\\.)\\S+')) AS l FROM cur)
+), keys AS (
+  SELECT review_id, ts, 'IP' AS entity_type, lower(trim(ip)) AS value FROM cur WHERE ip IS NOT NULL AND trim(ip) <> ''
+  UNION ALL SELECT review_id, ts, 'ACCOUNT', lower(trim(reviewer_id)) FROM cur
+  UNION ALL SELECT DISTINCT review_id, ts, 'DOMAIN', regexp_replace(lower(regexp_extract(link, '^(?:[hH][tT][tT][pP][sS]?://)?([^/?#:\\s]+)', 1)), '^www\\.', '')
+  FROM links
+), m AS (
+  SELECT k.review_id, k.entity_type, k.value, b.sev, b.reason FROM keys k JOIN b USING (entity_type, value)
+  WHERE k.value <> '' AND (b.expires_at IS NULL OR b.expires_at > k.ts)
+)
+SELECT review_id, entity_type, value,
+       CASE max(CASE sev WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3 WHEN 'CRITICAL' THEN 4 END)
+            WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' WHEN 4 THEN 'CRITICAL' END AS severity,
+       max(CASE WHEN entity_type = 'ACCOUNT' AND reason = 'fraudulent account' THEN 0.95 END) AS score
+FROM m GROUP BY 1, 2, 3
+"""
+
+UPSERT_REVIEWS_SQL = """
+SELECT review_id,
+  arg_max(product_id, ingested_at) FILTER (WHERE product_id IS NOT NULL) AS product_id,
+  arg_max(reviewer_id, ingested_at) FILTER (WHERE reviewer_id IS NOT NULL) AS reviewer_id,
+  arg_max(rating, ingested_at) FILTER (WHERE rating IS NOT NULL) AS rating,
+  arg_max(title, ingested_at) FILTER (WHERE title IS NOT NULL) AS title,
+  arg_max(text, ingested_at) FILTER (WHERE text IS NOT NULL) AS text,
+  arg_max(ts, ingested_at) FILTER (WHERE ts IS NOT NULL) AS ts,
+  arg_max(ip, ingested_at) FILTER (WHERE ip IS NOT NULL) AS ip,
+  max(ingested_at) AS updated_at
+FROM reviews GROUP BY review_id
+"""
+
+INSERT_NEW_REVIEWS_SQL = """
+SELECT review_id, product_id, reviewer_id, rating, text, ts, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS k FROM reviews
+) WHERE k = 1
+"""
+
+MERGE_FLAGS_SQL = f"""
+WITH {DECISIONS}, fl AS (
+  SELECT review_id, coalesce(category, 'other') AS category, ts FROM dn WHERE lower(trim(action)) = 'flag'
+), st AS (
+  SELECT review_id, arg_max(status_n, (ts, event_id)) AS s FROM dn
+  WHERE status_n IN ('flagged', 'needs_investigation', 'abusive', 'legitimate', 'removed') GROUP BY 1
+)
+SELECT fl.review_id, fl.category, min(fl.ts) AS first_flagged_at, max(fl.ts) AS last_flagged_at, count(*) AS score,
+       CASE WHEN any_value(st.s) IN ('abusive', 'legitimate', 'removed') THEN any_value(st.s) ELSE 'flagged' END AS status
+FROM fl LEFT JOIN st USING (review_id) GROUP BY 1, 2
+"""
+
+MERGE_COUNTERS_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS k FROM reviews) WHERE k = 1 AND ts IS NOT NULL
+)
+SELECT upper(trim(product_id)) AS product_id, date_trunc('hour', ts) AS window_start, count(*) AS review_count,
+       list_sort(list(review_id)) AS review_ids, max(ts) AS last_ts
+FROM f GROUP BY 1, 2
+"""

@@ -20,6 +20,12 @@ CASES = [
     (tables.category_breakdown, table_sql.CATEGORY_BREAKDOWN_SQL),
     (tables.top_flagged_products, table_sql.TOP_FLAGGED_PRODUCTS_SQL),
     (tables.new_account_no_orders, table_sql.NEW_ACCOUNT_NO_ORDERS_SQL),
+    (tables.enrich_reviews, table_sql.ENRICH_REVIEWS_SQL),
+    (tables.blocklist_matches, table_sql.BLOCKLIST_MATCHES_SQL),
+    (tables.upsert_reviews, table_sql.UPSERT_REVIEWS_SQL),
+    (tables.insert_new_reviews, table_sql.INSERT_NEW_REVIEWS_SQL),
+    (tables.merge_flags, table_sql.MERGE_FLAGS_SQL),
+    (tables.merge_counters, table_sql.MERGE_COUNTERS_SQL),
 ]
 
 
