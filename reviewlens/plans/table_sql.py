@@ -192,3 +192,104 @@ SELECT upper(trim(product_id)) AS product_id, date_trunc('hour', ts) AS window_s
        list_sort(list(review_id)) AS review_ids, max(ts) AS last_ts
 FROM f GROUP BY 1, 2
 """
+
+REVIEWER_HISTORY_SQL = f"""
+WITH {CURRENT}, {DECISIONS}, ev AS (
+  SELECT c.reviewer_id, dn.ts, dn.event_id, lower(trim(dn.action)) AS action FROM dn JOIN cur c USING (review_id)
+), walk AS (
+  SELECT *, sum(CASE WHEN action = 'flag' THEN 1 WHEN action = 'mark_legitimate' THEN -1 ELSE 0 END)
+              OVER (PARTITION BY reviewer_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM ev
+), w AS (
+  -- A counter that never goes below zero ends at the plain sum minus its lowest dip under zero.
+  SELECT reviewer_id, count(*) AS n, count(*) FILTER (WHERE action = 'confirm_abuse') AS abusive,
+         max(ts) FILTER (WHERE action = 'flag') AS last_flagged_at, max(ts) FILTER (WHERE action = 'confirm_abuse') AS last_abusive_at,
+         arg_max(run, (ts, event_id)) - least(0, min(run)) AS final
+  FROM walk GROUP BY 1
+), r AS (SELECT reviewer_id, count(*) AS n, max(ts) AS last_submitted_at FROM cur GROUP BY 1)
+SELECT r.reviewer_id, r.n + coalesce(w.n, 0) AS submitted, coalesce(w.final, 0) AS flagged, coalesce(w.abusive, 0) AS abusive,
+       r.last_submitted_at, w.last_flagged_at, w.last_abusive_at
+FROM r LEFT JOIN w USING (reviewer_id)
+"""
+
+BUILD_CASES_SQL = f"""
+WITH {DECISIONS}
+SELECT review_id,
+  coalesce(arg_max(status_n, (ts, event_id)) FILTER (WHERE status_n IN ('flagged', 'needs_investigation', 'abusive', 'legitimate', 'removed')), 'new') AS status,
+  'Medium' AS severity,
+  arg_max(actor, (ts, event_id)) FILTER (WHERE actor <> 'system') AS assignee,
+  coalesce(list(note ORDER BY ts, event_id) FILTER (WHERE note IS NOT NULL), []) AS notes,
+  coalesce(list_sort(list(DISTINCT category) FILTER (WHERE category IS NOT NULL)), []) AS tags,
+  min(ts) AS opened_at, max(ts) AS updated_at
+FROM dn GROUP BY review_id
+"""
+
+FLAG_DETAILS_SQL = f"""
+WITH {CURRENT}, c AS (
+  SELECT review_id, upper(trim(product_id)) AS product_id, reviewer_id, rating, ts FROM cur
+), rf AS (
+  SELECT d.review_id, min(d.ts) AS flagged_at FROM decisions d JOIN c USING (review_id)
+  WHERE lower(trim(d.action)) = 'flag' GROUP BY 1
+), pf AS (
+  SELECT c.product_id, min(rf.flagged_at) AS flagged_at FROM rf JOIN c USING (review_id) GROUP BY 1
+), x AS (
+  SELECT 'review' AS flag_kind, rf.review_id AS entity_id, rf.review_id, rf.flagged_at FROM rf
+  UNION ALL
+  SELECT 'product', pf.product_id, c.review_id, pf.flagged_at FROM pf JOIN c USING (product_id) WHERE c.ts >= pf.flagged_at
+)
+SELECT x.flag_kind, x.entity_id, x.review_id, x.flagged_at, c.product_id, p.name AS product_name, c.reviewer_id,
+       a.name AS reviewer_name, c.rating, c.ts
+FROM x JOIN c USING (review_id)
+LEFT JOIN products p ON upper(trim(p.product_id)) = c.product_id
+LEFT JOIN reviewers a ON a.reviewer_id = c.reviewer_id
+"""
+
+REVIEW_EVIDENCE_SQL = f"""
+WITH {CURRENT}, c AS (
+  SELECT review_id, reviewer_id, upper(trim(product_id)) AS product_id, rating, ts, coalesce(text, '') AS text, ip FROM cur
+), ra AS (
+  SELECT reviewer_id, coalesce(list_sort(list(DISTINCT ip) FILTER (WHERE ip IS NOT NULL AND ip <> '')), []) AS author_ips,
+         count(*) AS n, avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS author_mean_rating
+  FROM c GROUP BY 1
+), pa AS (
+  SELECT product_id, avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS product_mean_rating FROM c GROUP BY 1
+), ord AS (
+  SELECT a.review_id, b.text, row_number() OVER (PARTITION BY a.review_id ORDER BY b.ts DESC NULLS LAST, b.review_id DESC) AS k
+  FROM c a JOIN c b ON a.reviewer_id = b.reviewer_id AND a.review_id <> b.review_id
+), sn AS (
+  SELECT review_id, list(substr(text, 1, 50) ORDER BY k) AS snippets FROM ord WHERE k <= 3 GROUP BY 1
+)
+SELECT c.review_id, ra.author_ips, ra.n - 1 AS other_reviews, coalesce(sn.snippets, []) AS snippets,
+       ra.author_mean_rating, pa.product_mean_rating
+FROM c JOIN ra USING (reviewer_id) JOIN pa USING (product_id) LEFT JOIN sn USING (review_id)
+"""
+
+PROPAGATE_FLAGS_SQL = f"""
+WITH {CURRENT}, fl AS (
+  SELECT DISTINCT d.event_id, d.review_id, d.ts FROM decisions d JOIN cur c USING (review_id) WHERE lower(trim(d.action)) = 'flag'
+), per AS (
+  SELECT c.reviewer_id, count(DISTINCT fl.review_id) AS flag_count, min(fl.ts) AS first_flagged_at, max(fl.ts) AS last_flagged_at
+  FROM fl JOIN cur c USING (review_id) GROUP BY 1
+)
+SELECT c.review_id, c.reviewer_id, c.review_id IN (SELECT review_id FROM fl) AS own_flag, per.flag_count,
+       per.first_flagged_at, per.last_flagged_at
+FROM cur c JOIN per USING (reviewer_id)
+"""
+
+FLAG_SUMMARY_SQL = f"""
+WITH {FLAGS}, {DECISIONS}, st AS (
+  SELECT review_id, arg_max(status_n, (ts, event_id)) FILTER (
+    WHERE status_n IN ('flagged', 'needs_investigation', 'abusive', 'legitimate', 'removed')) AS s
+  FROM dn GROUP BY 1
+), f AS (
+  SELECT fl.*, coalesce(st.s, 'new') AS status FROM fl LEFT JOIN st USING (review_id)
+  WHERE fl.flagged_at <= TIMESTAMP '2024-05-31 00:00:00'
+), g AS (
+  SELECT 'total' AS dimension, 'all' AS value, * EXCLUDE (dimension, value) FROM (SELECT NULL AS dimension, NULL AS value, review_id, flagged_at FROM f)
+  UNION ALL SELECT 'status', status, review_id, flagged_at FROM f
+  UNION ALL SELECT 'category', category, review_id, flagged_at FROM f
+)
+SELECT dimension, value, count(*) AS flags, count(DISTINCT review_id) AS reviews,
+       count(*) FILTER (WHERE flagged_at >= TIMESTAMP '2024-05-30 00:00:00') AS recent
+FROM g GROUP BY 1, 2
+"""

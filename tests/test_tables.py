@@ -26,6 +26,12 @@ CASES = [
     (tables.insert_new_reviews, table_sql.INSERT_NEW_REVIEWS_SQL),
     (tables.merge_flags, table_sql.MERGE_FLAGS_SQL),
     (tables.merge_counters, table_sql.MERGE_COUNTERS_SQL),
+    (tables.reviewer_history, table_sql.REVIEWER_HISTORY_SQL),
+    (tables.build_cases, table_sql.BUILD_CASES_SQL),
+    (tables.flag_details, table_sql.FLAG_DETAILS_SQL),
+    (tables.review_evidence, table_sql.REVIEW_EVIDENCE_SQL),
+    (tables.propagate_flags, table_sql.PROPAGATE_FLAGS_SQL),
+    (tables.flag_summary, table_sql.FLAG_SUMMARY_SQL),
 ]
 
 
