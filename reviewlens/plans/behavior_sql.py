@@ -145,3 +145,25 @@ e AS (
 )
 SELECT product_id, window_end, window_count, day_count, review_ids FROM b WHERE day_count > 0 AND 96 * window_count > day_count
 """
+
+TRAILING_VELOCITY_SQL = f"""
+WITH {CURRENT}, r AS (
+  SELECT rule_id, json_extract_string(params, '$.key') AS key, CAST(json_extract_string(params, '$.window') AS INTERVAL) AS w,
+         coalesce(json_extract_string(params, '$.op'), '>') AS op, CAST(json_extract_string(params, '$.n') AS BIGINT) AS n,
+         coalesce(CAST(json_extract_string(params, '$.others') AS BOOLEAN), false) AS others
+  FROM rules WHERE enabled AND rule_type = 'trailing_velocity'
+), k AS (
+  SELECT r.rule_id, r.w, r.op, r.n, r.others, c.review_id, c.ts,
+         CASE r.key WHEN 'product_id' THEN upper(trim(c.product_id)) WHEN 'reviewer_id' THEN nullif(trim(c.reviewer_id), '')
+                    WHEN 'ip' THEN nullif(trim(c.ip), '') END AS key_value
+  FROM r, cur c WHERE c.ts IS NOT NULL
+), c AS (
+  SELECT a.rule_id, a.review_id, a.key_value, any_value(a.op) AS op, any_value(a.n) AS n,
+         count(*) - CASE WHEN any_value(a.others) THEN 1 ELSE 0 END AS window_count
+  FROM k a JOIN k b ON a.rule_id = b.rule_id AND a.key_value = b.key_value AND b.ts BETWEEN a.ts - a.w AND a.ts
+  WHERE a.key_value IS NOT NULL
+  GROUP BY a.rule_id, a.review_id, a.key_value
+)
+SELECT review_id, rule_id, key_value, window_count FROM c
+WHERE (op = '>' AND window_count > n) OR (op = '>=' AND window_count >= n)
+"""

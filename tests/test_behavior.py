@@ -53,6 +53,7 @@ BEHAVIOR_CASES = [
     (behavior.ip_activity, "IP_ACTIVITY_SQL"),
     (behavior.rapid_new_account, "RAPID_NEW_ACCOUNT_SQL"),
     (behavior.volume_zscore, "VOLUME_ZSCORE_SQL"),
+    (behavior.trailing_velocity, "TRAILING_VELOCITY_SQL"),
     (behavior.rolling_velocity, "ROLLING_VELOCITY_SQL"),
     (accounts.product_rate_spike, "PRODUCT_RATE_SPIKE_SQL"),
 ]
