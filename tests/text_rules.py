@@ -162,3 +162,64 @@ def keyword_stuffing(text, spam):
     if tw == 0 or not (kc >= 5 or kc / tw >= 0.15):
         return None
     return kc, tw, [t for t, c in counts.items() if c > 0]
+
+
+def _uni():
+    import regex
+
+    return regex
+
+
+WS = r"\p{White_Space}"
+
+
+def normalize(text):
+    if text is None:
+        return None
+    rx = _uni()
+    low = text.lower()
+
+    def collapse(s):
+        return rx.sub(rf"^{WS}+|{WS}+$", "", rx.sub(rf"{WS}+", " ", s))
+
+    punct = "[" + re.escape("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~") + "]"
+    no_pd = lambda s: rx.sub("[0-9]", "", rx.sub(punct, "", s))
+    social = rx.sub(r"(?:https?://|www\.)\S*", "", low)
+    social = rx.sub(r"[@#]\w+", "", social)
+    social = rx.sub(r"[^\p{L}\p{White_Space}]", "", social)
+    return (
+        collapse(low), collapse(no_pd(rx.sub("<[^>]*>", "", low))), collapse(no_pd(low)), collapse(social),
+        collapse(rx.sub(r"[^\p{L}\p{Nd}\p{White_Space}]", "", low)),
+    )
+
+
+def tokenize(text):
+    rx = _uni()
+    t = text or ""
+    words = [w for w in rx.split(rf"{WS}+", t) if w != ""]
+    toks = rx.findall(r"\w+", t.lower())
+    content = [x for x in toks if rx.fullmatch(r"\p{Alphabetic}+", x) and x not in STOP]
+    return words, toks, content
+
+
+def features(text, rating):
+    rx = _uni()
+    t = text or ""
+    n = len(t)
+    low = t.lower()
+    return (
+        n, len([w for w in rx.split(rf"{WS}+", t) if w != ""]), len(rx.findall(r"\p{Lu}", t)),
+        round(len(rx.findall(r"[.,!?;:]", t)) / (n if n else 1), 12), t.count("!"),
+        "spam" in low, "free" in low, "gift" in low, rating if rating is not None else 0,
+    )
+
+
+def fingerprint(text, title, ip):
+    import hashlib
+
+    rx = _uni()
+    parts = [p for p in (text, title) if p is not None and rx.sub(rf"{WS}", "", p) != ""]
+    norm = rx.sub(r"[^\p{L}\p{Nd}\p{White_Space}]", "", " ".join(parts).lower())
+    norm = " ".join(w for w in rx.split(rf"{WS}+", norm) if w)
+    h = lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
+    return (h(ip) if ip not in (None, "") else None, h(norm) if norm else None, len(norm))
