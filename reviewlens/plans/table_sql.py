@@ -293,3 +293,10 @@ SELECT dimension, value, count(*) AS flags, count(DISTINCT review_id) AS reviews
        count(*) FILTER (WHERE flagged_at >= TIMESTAMP '2024-05-30 00:00:00') AS recent
 FROM g GROUP BY 1, 2
 """
+
+INCREMENTAL_EXTRACT_SQL = """
+WITH n AS (SELECT * FROM reviews WHERE ingested_at > TIMESTAMP '2024-05-01 00:00:00')
+SELECT review_id, product_id, reviewer_id, rating, text, ts, ingested_at,
+       coalesce((SELECT max(ingested_at) FROM n), TIMESTAMP '2024-05-01 00:00:00') AS new_mark
+FROM n
+"""

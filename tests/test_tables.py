@@ -7,7 +7,7 @@ import os
 import pytest
 from compare import assert_same, duck
 
-from reviewlens.plans import accounts, table_sql, tables
+from reviewlens.plans import accounts, ingest, table_sql, tables
 
 CASES = [
     (tables.exact_duplicate_groups, table_sql.EXACT_DUPLICATE_GROUPS_SQL),
@@ -32,6 +32,7 @@ CASES = [
     (tables.review_evidence, table_sql.REVIEW_EVIDENCE_SQL),
     (tables.propagate_flags, table_sql.PROPAGATE_FLAGS_SQL),
     (tables.flag_summary, table_sql.FLAG_SUMMARY_SQL),
+    (ingest.incremental_extract, table_sql.INCREMENTAL_EXTRACT_SQL),
 ]
 
 
