@@ -300,3 +300,27 @@ SELECT review_id, product_id, reviewer_id, rating, text, ts, ingested_at,
        coalesce((SELECT max(ingested_at) FROM n), TIMESTAMP '2024-05-01 00:00:00') AS new_mark
 FROM n
 """
+
+# The condition rules of the rule table, spelled out: RL023 velocity_new_accounts (HIGH), RL024 identical_content (MEDIUM),
+# RL025 low_rating_new_product (MEDIUM).
+APPLY_CONDITIONS_SQL = f"""
+WITH {CURRENT}, c AS (
+  SELECT c.review_id, upper(trim(c.product_id)) AS product_id, c.reviewer_id, c.rating, c.text, c.ts, a.created_at, p.launched_at
+  FROM cur c LEFT JOIN reviewers a USING (reviewer_id) LEFT JOIN products p ON upper(trim(p.product_id)) = upper(trim(c.product_id))
+  WHERE c.ts IS NOT NULL
+), v AS (
+  SELECT x.review_id, count(*) AS n FROM c x JOIN c y ON x.product_id = y.product_id AND y.ts BETWEEN x.ts - INTERVAL 1 HOUR AND x.ts
+  GROUP BY 1
+), d AS (SELECT text, count(DISTINCT product_id) AS k FROM c WHERE text IS NOT NULL GROUP BY 1),
+m AS (
+  SELECT c.review_id,
+    list_filter([
+      CASE WHEN c.ts - c.created_at < INTERVAL 7 DAY AND v.n > 10 THEN 'velocity_new_accounts' END,
+      CASE WHEN d.k >= 3 THEN 'identical_content' END,
+      CASE WHEN c.ts - c.created_at < INTERVAL 14 DAY AND c.ts - c.launched_at < INTERVAL 30 DAY AND c.rating <= 2 THEN 'low_rating_new_product' END
+    ], lambda x: x IS NOT NULL) AS matched_rules
+  FROM c JOIN v USING (review_id) LEFT JOIN d USING (text)
+)
+SELECT review_id, matched_rules, CASE WHEN list_contains(matched_rules, 'velocity_new_accounts') THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+FROM m WHERE len(matched_rules) > 0
+"""

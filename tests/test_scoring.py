@@ -75,3 +75,25 @@ def test_paging(spark, parts):
     hi = [x for x in risk if x[0] > 20]
     want = {rid: (s, i + 1) for i, (s, rid) in enumerate(hi) if 20 <= i < 40} if len(hi) > 20 else {}
     assert {r.review_id: (r.risk_score, r.position) for r in tables.page_after_cursor(spark, folder).collect()} == want
+
+
+def test_blended_score(spark, parts):
+    from reviewlens.plans import accounts
+
+    folder = parts[0]
+    text, behavior_ = {}, {}
+    for job, col in ((content.repeated_words, "confidence"), (content.extreme_sentiment, "confidence"), (content.lexicon_term_hits, "content_score")):
+        for r in job(spark, folder).select("review_id", col).collect():
+            text[r.review_id] = max(text.get(r.review_id, 0.0), r[col] or 0.0)
+    for job in (accounts.rating_bias, accounts.new_account_volume):
+        for r in job(spark, folder).select("reviewer_id", "score").collect():
+            behavior_[r.reviewer_id] = max(behavior_.get(r.reviewer_id, 0.0), r.score or 0.0)
+    authors = {r.review_id: r.reviewer_id for r in spark.read.parquet(os.path.join(folder, "reviews.parquet")).select("review_id", "reviewer_id").distinct().collect()}
+    want = {}
+    for rid, uid in authors.items():
+        t, b = text.get(rid, 0.0), behavior_.get(uid, 0.0)
+        if min(1.0, 0.4 * t + 0.6 * b) > 0:
+            want[rid] = (round(t, 9), round(b, 9), round(min(1.0, 0.4 * t + 0.6 * b), 9), round(max(t, b), 9))
+    got = {r.review_id: (round(r.text_score, 9), round(r.behavior_score, 9), round(r.blended, 9), round(r.max_family, 9))
+           for r in tables.blended_score(spark, folder).collect()}
+    assert got == want

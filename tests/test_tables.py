@@ -33,6 +33,7 @@ CASES = [
     (tables.propagate_flags, table_sql.PROPAGATE_FLAGS_SQL),
     (tables.flag_summary, table_sql.FLAG_SUMMARY_SQL),
     (ingest.incremental_extract, table_sql.INCREMENTAL_EXTRACT_SQL),
+    (tables.apply_conditions, table_sql.APPLY_CONDITIONS_SQL),
 ]
 
 
