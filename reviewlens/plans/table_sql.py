@@ -324,3 +324,16 @@ m AS (
 SELECT review_id, matched_rules, CASE WHEN list_contains(matched_rules, 'velocity_new_accounts') THEN 'HIGH' ELSE 'MEDIUM' END AS severity
 FROM m WHERE len(matched_rules) > 0
 """
+
+WRITE_JSON_ARCHIVE_SQL = """
+SELECT topic, shard, msg_offset, msg_key, payload, received_at, CAST(received_at AS DATE) AS dt, CAST(hour(received_at) AS INTEGER) AS hour
+FROM raw_messages
+"""
+
+LAKE_BACKFILL_SQL = f"""
+WITH {CURRENT}
+SELECT review_id, product_id, reviewer_id, rating, title, text, ts, ingested_at,
+       coalesce(nullif(upper(trim(marketplace)), ''), 'UNKNOWN') AS marketplace,
+       CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day
+FROM cur
+"""

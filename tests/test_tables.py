@@ -34,6 +34,8 @@ CASES = [
     (tables.flag_summary, table_sql.FLAG_SUMMARY_SQL),
     (ingest.incremental_extract, table_sql.INCREMENTAL_EXTRACT_SQL),
     (tables.apply_conditions, table_sql.APPLY_CONDITIONS_SQL),
+    (ingest.write_json_archive, table_sql.WRITE_JSON_ARCHIVE_SQL),
+    (ingest.lake_backfill, table_sql.LAKE_BACKFILL_SQL),
 ]
 
 
