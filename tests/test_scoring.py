@@ -97,3 +97,54 @@ def test_blended_score(spark, parts):
     got = {r.review_id: (round(r.text_score, 9), round(r.behavior_score, 9), round(r.blended, 9), round(r.max_family, 9))
            for r in tables.blended_score(spark, folder).collect()}
     assert got == want
+
+
+QUEUE_BASE = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) AS k FROM reviews) WHERE k = 1),
+d AS (SELECT DISTINCT * FROM decisions), dn AS (SELECT *, lower(trim(status)) AS s FROM d),
+st AS (SELECT review_id, arg_max(s, (ts, event_id)) FILTER (WHERE s IN ('flagged','needs_investigation','abusive','legitimate','removed')) AS s
+       FROM dn GROUP BY 1),
+fl AS (SELECT review_id, coalesce(category, 'other') AS category, ts FROM d WHERE lower(trim(action)) = 'flag'),
+x AS (SELECT c.review_id, c.text, coalesce(st.s, 'new') AS status, coalesce(r.risk_score, 0) AS score
+      FROM cur c LEFT JOIN st USING (review_id) LEFT JOIN risk r USING (review_id))
+"""
+
+SEARCH_SQL = QUEUE_BASE + """
+, cand AS (SELECT x.*, min(fl.ts) AS first_flagged_at, list_sort(list(DISTINCT fl.category)) AS categories FROM x JOIN fl USING (review_id) GROUP BY ALL)
+SELECT review_id, status, score, first_flagged_at, categories FROM cand
+WHERE status IN ('flagged', 'needs_investigation') AND score BETWEEN 25 AND 100
+  AND CAST(first_flagged_at AS DATE) BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'
+  AND (contains(lower(coalesce(text, '')), 'refund') OR contains(lower(review_id), 'refund')
+       OR list_contains(list_transform(categories, lambda c: contains(lower(c), 'refund')), true))
+"""
+
+QUEUE_SQL = QUEUE_BASE + """
+, f AS (SELECT review_id, max(ts) AS flag_ts FROM fl GROUP BY 1),
+rp AS (SELECT review_id, arg_max(source, ts) AS src, max(ts) AS rep_ts FROM (SELECT DISTINCT * FROM reports)
+       WHERE report_id IN (SELECT report_id FROM valid) GROUP BY 1),
+e AS (
+  SELECT x.review_id, x.score, list_sort(list_filter([CASE WHEN f.flag_ts IS NOT NULL THEN 'system' END, rp.src], lambda s: s IS NOT NULL)) AS sources,
+         greatest(f.flag_ts, rp.rep_ts) AS last_event, substr(coalesce(x.text, ''), 1, 100) AS snippet
+  FROM x LEFT JOIN f USING (review_id) LEFT JOIN rp USING (review_id)
+  WHERE (f.flag_ts IS NOT NULL OR rp.rep_ts IS NOT NULL) AND x.status IN ('flagged', 'needs_investigation', 'new')
+)
+SELECT *, CAST(row_number() OVER (ORDER BY score DESC, last_event DESC, review_id) AS INTEGER) AS rank FROM e QUALIFY rank <= 100
+"""
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_search_and_queue(spark, data_root, which):
+    import duckdb
+    from compare import assert_same
+
+    folder = os.path.join(data_root, which)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("reviews", "decisions", "reports"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.register("risk", tables.risk_score(spark, folder).toPandas())
+    con.register("valid", tables.validate_reports(spark, folder).filter("is_valid").select("report_id").toPandas())
+    want = con.execute(SEARCH_SQL).df()
+    assert_same(tables.search_flagged(spark, folder), want, list(want.columns))
+    want = con.execute(QUEUE_SQL).df()
+    assert_same(tables.moderation_queue(spark, folder), want, list(want.columns))
