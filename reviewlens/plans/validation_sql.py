@@ -80,3 +80,24 @@ SELECT coalesce(rid, sha256(concat_ws('|', pid, uid, txt))) AS review_id, pid AS
        coalesce(image_urls, []) AS image_urls, ingested_at, 'raw' AS status, false AS is_flagged
 FROM t
 """
+
+VALIDATE_BUNDLES_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) AS k FROM reviews) WHERE k = 1
+), line1 AS (SELECT DISTINCT order_id, reviewer_id, purchased_at FROM purchases WHERE line_no = 1),
+b AS (
+  SELECT c.review_id, c.product_id, c.reviewer_id, c.text, c.rating, c.ts, c.order_id, l.reviewer_id AS order_reviewer
+  FROM cur c LEFT JOIN line1 l ON l.order_id = c.order_id
+)
+SELECT review_id, len(e) = 0 AS is_valid, e AS errors FROM (
+  SELECT review_id, list_filter([
+    CASE WHEN {blank('review_id')} THEN 'review_id_missing' END,
+    CASE WHEN {blank('product_id')} THEN 'product_id_missing' END,
+    CASE WHEN {blank('reviewer_id')} THEN 'reviewer_id_missing' END,
+    CASE WHEN {blank('text')} THEN 'content_missing' END,
+    CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'rating_invalid' END,
+    CASE WHEN ts IS NULL THEN 'review_date_missing' END,
+    CASE WHEN order_id IS NOT NULL AND order_reviewer IS NULL THEN 'order_reviewer_missing' END
+  ], lambda x: x IS NOT NULL) AS e FROM b
+)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (tables.validate_reports, validation_sql.VALIDATE_REPORTS_SQL),
     (tables.split_entities, validation_sql.SPLIT_ENTITIES_SQL),
     (tables.cleanse_reviews, validation_sql.CLEANSE_REVIEWS_SQL),
+    (tables.validate_bundles, validation_sql.VALIDATE_BUNDLES_SQL),
 ]
 
 
