@@ -7,7 +7,7 @@ skew splitting) when they are not, so no size is assumed here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import blank_to_null, norm_product, text_or_empty, wtrim
@@ -131,13 +131,52 @@ def review_evidence(reviews: DataFrame, snippets: int = 3, snippet_len: int = 50
     )
 
 
-def exact_duplicates(reviews: DataFrame) -> DataFrame:
-    """Reviews whose trimmed, lower-cased text equals a review by a different reviewer."""
-    r = reviews.withColumn("_key", F.lower(wtrim("text"))).filter(F.col("_key").isNotNull() & (F.col("_key") != ""))
+def duplicate_key(kind: str = "trimmed_lower") -> Column:
+    """The text a review is compared by.
+
+    ``trimmed_lower``: the text trimmed of white space and lower-cased;
+    ``raw``: the text exactly as written;
+    ``alnum``: text and title (the non-blank ones, text first) lower-cased,
+    reduced to letters, digits and single spaces.
+    """
+    if kind == "trimmed_lower":
+        return F.lower(wtrim("text"))
+    if kind == "raw":
+        return F.col("text")
+    if kind == "alnum":
+        parts = F.concat_ws(" ", blank_to_null("text"), blank_to_null("title"))
+        norm = F.regexp_replace(F.lower(parts), r"(?U)[^\p{L}\p{Nd}\s]", "")
+        return F.array_join(F.filter(F.split(norm, r"(?U)\s+"), lambda p: p != ""), " ")
+    raise ValueError(f"unknown duplicate key {kind!r}")
+
+
+def exact_duplicates(reviews: DataFrame, key: str = "trimmed_lower", scope: str = "reviewer", min_size: int = 2,
+                     min_length: int = 0, as_of=None, hours: float | None = None) -> DataFrame:
+    """Reviews whose comparison key (see ``duplicate_key``) is shared within a group that qualifies.
+
+    ``scope`` decides what a group needs besides ``min_size`` reviews:
+    ``reviewer`` a second reviewer, ``product`` a second product, ``any``
+    nothing more. Empty keys and keys shorter than ``min_length`` never
+    match; with ``as_of`` and ``hours`` only reviews with ts in
+    [as_of - hours, as_of] take part. The defaults flag a text written again
+    by a different reviewer. Groups are counted with a partial aggregation on
+    the key, so a text copied many times still pre-aggregates before the
+    shuffle.
+    """
+    r = reviews.withColumn("_key", duplicate_key(key)).filter(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    if min_length:
+        r = r.filter(F.length("_key") >= min_length)
+    if as_of is not None and hours is not None:
+        end = ts_lit(as_of)
+        r = r.filter((F.col("ts") <= end) & (F.col("ts") >= end - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS")))
     order = F.struct(F.col("ts").isNull().alias("nul"), F.col("ts"), F.col("review_id"))
     groups = r.groupBy("_key").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.count_distinct("reviewer_id").alias("group_reviewers"),
+        F.count_distinct(norm_product("product_id")).alias("_products"),
         F.min_by("review_id", order).alias("first_review_id"),
-    ).filter(F.col("group_reviewers") > 1)
+    ).filter(F.col("group_size") >= min_size)
+    spread = {"reviewer": F.col("group_reviewers") > 1, "product": F.col("_products") > 1, "any": F.lit(True)}[scope]
+    groups = groups.filter(spread)
     return r.select("review_id", "_key").join(groups, "_key").select("review_id", "group_size", "group_reviewers", "first_review_id")
+

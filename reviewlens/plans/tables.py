@@ -69,7 +69,7 @@ def review_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return J.exact_duplicates(_cur(t, "reviewer_id", "text", "ts"))
+    return J.exact_duplicates(_cur(t, "reviewer_id", "product_id", "text", "ts"))
 
 
 # ---- moderation state -------------------------------------------------------
