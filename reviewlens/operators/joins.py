@@ -131,15 +131,15 @@ def review_evidence(reviews: DataFrame, snippets: int = 3, snippet_len: int = 50
     )
 
 
-def duplicate_key(kind: str = "trimmed_lower") -> Column:
+def duplicate_key(kind: str = "trim_lower") -> Column:
     """The text a review is compared by.
 
-    ``trimmed_lower``: the text trimmed of white space and lower-cased;
+    ``trim_lower``: the text trimmed of white space and lower-cased;
     ``raw``: the text exactly as written;
     ``alnum``: text and title (the non-blank ones, text first) lower-cased,
     reduced to letters, digits and single spaces.
     """
-    if kind == "trimmed_lower":
+    if kind == "trim_lower":
         return F.lower(wtrim("text"))
     if kind == "raw":
         return F.col("text")
@@ -150,13 +150,13 @@ def duplicate_key(kind: str = "trimmed_lower") -> Column:
     raise ValueError(f"unknown duplicate key {kind!r}")
 
 
-def exact_duplicates(reviews: DataFrame, key: str = "trimmed_lower", scope: str = "reviewer", min_size: int = 2,
+def exact_duplicates(reviews: DataFrame, key: str = "trim_lower", scope: str = "different_reviewer", min_size: int = 2,
                      min_length: int = 0, as_of=None, hours: float | None = None) -> DataFrame:
     """Reviews whose comparison key (see ``duplicate_key``) is shared within a group that qualifies.
 
     ``scope`` decides what a group needs besides ``min_size`` reviews:
-    ``reviewer`` a second reviewer, ``product`` a second product, ``any``
-    nothing more. Empty keys and keys shorter than ``min_length`` never
+    ``different_reviewer`` a second reviewer, ``different_product`` a second
+    product, ``any`` nothing more. Empty keys and keys shorter than ``min_length`` never
     match; with ``as_of`` and ``hours`` only reviews with ts in
     [as_of - hours, as_of] take part. The defaults flag a text written again
     by a different reviewer. Groups are counted with a partial aggregation on
@@ -176,7 +176,9 @@ def exact_duplicates(reviews: DataFrame, key: str = "trimmed_lower", scope: str
         F.count_distinct(norm_product("product_id")).alias("_products"),
         F.min_by("review_id", order).alias("first_review_id"),
     ).filter(F.col("group_size") >= min_size)
-    spread = {"reviewer": F.col("group_reviewers") > 1, "product": F.col("_products") > 1, "any": F.lit(True)}[scope]
+    spread = {
+        "different_reviewer": F.col("group_reviewers") > 1, "different_product": F.col("_products") > 1, "any": F.lit(True),
+    }[scope]
     groups = groups.filter(spread)
     return r.select("review_id", "_key").join(groups, "_key").select("review_id", "group_size", "group_reviewers", "first_review_id")
 

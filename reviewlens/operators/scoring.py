@@ -99,7 +99,7 @@ def _rule_detectors() -> dict[str, Callable[[RuleContext, dict], DataFrame]]:
         "shared_origin": lambda ctx, p: _shared_origin_reviews(ctx, p),
         "new_account_volume": lambda ctx, p: _new_account_reviews(ctx, p),
         "exact_duplicates": lambda ctx, p: _ids(J.exact_duplicates(
-            ctx.reviews, p.get("key", "trimmed_lower"), p.get("scope", "reviewer"), int(p.get("min_size", 2)),
+            ctx.reviews, p.get("normalize", "trim_lower"), p.get("scope", "different_reviewer"), int(p.get("min_size", 2)),
             int(p.get("min_length", 0)), ctx.as_of if p.get("hours") else None, float(p["hours"]) if p.get("hours") else None,
         )),
         "match_blocklist": lambda ctx, p: _ids(J.blocklist_matches(ctx.reviews, ctx.blocklist)),

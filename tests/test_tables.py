@@ -82,7 +82,7 @@ def test_exact_duplicate_presets(spark):
     assert ids() == ["R3", "R4", "R5", "R6"]
     assert ids(scope="any") == ["R1", "R2", "R3", "R4", "R5", "R6"]
     assert ids(key="raw", scope="any") == ["R5", "R6"]
-    assert ids(scope="product") == ["R3", "R4", "R5", "R6"]
+    assert ids(scope="different_product") == ["R3", "R4", "R5", "R6"]
     assert ids(key="alnum", min_length=50, scope="any") == ["R3", "R4"]
     assert ids(as_of="2024-05-31", hours=24) == ["R3", "R4"]
     assert ids(as_of="2024-05-31", hours=24, scope="any") == ["R1", "R2", "R3", "R4"]
