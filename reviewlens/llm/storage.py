@@ -1,0 +1,26 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.session import checkpoint_root
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A path under ``spark.checkpoint.dir`` that no other run uses."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Cuts the lineage: later steps read the table instead of computing it again,
+    also after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
