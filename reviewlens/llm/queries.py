@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language, packing, simhash, vectors
+from reviewlens.llm import language, packing, simhash, substrings, vectors
 from reviewlens.sources.tables import read_table
 
 FOLDS = 5
@@ -41,3 +41,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in up to three bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once the passages of 35 words that recur anywhere are gone."""
+    left = substrings.remove_repeated(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
