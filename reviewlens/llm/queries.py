@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language, packing, simhash, substrings, vectors
+from reviewlens.llm import benchmarks, language, licenses, packing, simhash, substrings, vectors
 from reviewlens.sources.tables import read_table
 
 FOLDS = 5
@@ -47,3 +47,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once the passages of 35 words that recur anywhere are gone."""
     left = substrings.remove_repeated(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, with the places of three fixed phrases."""
+    found = licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    labels = lambda entries: F.array_join(F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["label"]))), ",")
+    phrases = F.filter("licenses", lambda e: e["section"] == "phrases")
+    starts = F.transform("phrases", lambda e: e["first_word"])
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("phrases")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda e: e["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a passage of a benchmark item."""
+    return benchmarks.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
