@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import benchmarks, language, licenses, packing, simhash, substrings, vectors
+from reviewlens.llm import benchmarks, language, licenses, packing, sharding, simhash, substrings, toxicity, vectors
 from reviewlens.sources.tables import read_table
 
 FOLDS = 5
@@ -65,3 +65,20 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item."""
     return benchmarks.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, by the labelled examples of four fifths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """24 shards with equal numbers of documents, where documents of the same text lie together."""
+    placed = sharding.shard(read_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
