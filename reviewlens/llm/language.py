@@ -101,12 +101,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     added = {"lang_pred": "string", "lang_score": "double", "lang_unsure": "boolean"}
     docs = docs.drop(*added)
     schema = docs.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t.as_py() or "") if has else (UNDETERMINED, 0.0, True)
+            found = [model.predict(t.as_py() or "") if has else (UNDETERMINED, 0.0, True)
                      for t, has in zip(batch.column(at), batch.column(batch.num_columns - 1).to_pylist())]
             columns = list(zip(*found)) or [(), (), ()]
             new = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]

@@ -7,7 +7,6 @@ import os
 from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 import tiktoken
@@ -22,7 +21,6 @@ END_OF_TEXT = 1
 WORD_PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-@cache
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from a rank file (a base64 token and its ID per line)."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}

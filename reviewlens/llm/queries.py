@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import benchmarks, language, licenses, packing, sharding, simhash, substrings, toxicity, vectors
+from reviewlens.llm import benchmarks, language, licenses, packing, sharding, simhash, substrings, toxicity, vectors, warc
 from reviewlens.sources.tables import read_table
 
 FOLDS = 5
@@ -40,7 +40,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in up to three bits."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return simhash.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +82,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record reads after a round trip through web archives."""
+    pages = warc.with_revisits(read_table(spark, folder, "pages"))
+    records = warc.read(warc.write(pages, warc.archive_folder(pages)), payloads=False)
+    number = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as long)")
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "problem"
+    )

@@ -121,20 +121,36 @@ def near_in_groups(bits: np.ndarray, counts: np.ndarray, offsets: np.ndarray, di
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3,
                     bands: int = 5) -> DataFrame:
-    """One row per row of ``docs``: its ID, ``fingerprint`` (16 hex digits) and ``component_id``.
+    """One row per row of ``docs``: its ID, ``fingerprint`` (16 hex digits), ``component_id``, ``row_key`` and ``component``.
 
     Texts are linked if their fingerprints differ in up to ``distance`` bits.
     ``component_id`` is the smallest ID reachable over such links. Texts that
     are null or have no words have fingerprint zero and are linked like any
     other. Null IDs are passed over when the smallest is chosen; repeated rows
-    each keep their own result.
+    each keep their own result. ``row_key`` tells apart rows of the same ID and
+    different texts, and ``component`` tells apart groups that have no ID at all.
     """
-    prints = stored(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle=shingle), "fingerprints")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"))
+    prints = stored(fingerprints(rows, shingle=shingle), "fingerprints")
     component = connected_components(fingerprint_links(prints, distance, bands)).withColumnRenamed("node", "fingerprint")
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(component, "fingerprint", "left")
     groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
+    named = groups.join(smallest, "component").select("fingerprint", "component_id", "component")
     return prints.join(named, "fingerprint").select(
-        F.col("doc_id").alias(doc_id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("doc_id").alias(doc_id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+        "row_key", "component",
     )
+
+
+def row_key(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id).isNull(), doc_id, text)
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the smallest ID (null IDs last)."""
+    groups = near_duplicates(docs, doc_id, text, **options)
+    order = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), "row_key")
+    stays = groups.groupBy("component").agg(F.min(order)["row_key"].alias("_row_key"))
+    kept = docs.withColumn("_row_key", row_key(doc_id, text)).join(stays.select("_row_key"), "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).drop("_row_key")

@@ -104,7 +104,7 @@ def is_in(values: np.ndarray, runs: np.ndarray | None) -> np.ndarray:
 
 
 def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
-    """Per row: its ID, ``n_words``, ``n_removed`` and the ``text`` that is left, words joined by one space.
+    """``docs`` with the ``text`` that is left, its words joined by one space, and with ``n_words`` and ``n_removed``.
 
     A word goes if a window of ``window`` consecutive words covers it whose
     words also start at another place, in the same document or any other. All
@@ -115,10 +115,14 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     only those that stand for some window (the one of the smallest hash in it).
     Where such a run occurs once, its windows do too, and they are done with.
     The others are extended to twice the length, which is the whole window,
-    and counted again. Texts with exact copies are compared once.
+    and counted again. Texts with exact copies are compared once. Columns named
+    ``n_words`` or ``n_removed`` are replaced.
     """
     half = (window + 1) // 2
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
+    rest = [F.col(c) for c in docs.columns if c not in (text, "n_words", "n_removed")]
+    docs = docs.select(
+        F.struct(*rest).alias("rest"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key")
+    )
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +151,7 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # One exchange of the texts serves both this level and the removal: the joins keep all rows and read the same columns.
     marks = docs.join(known, "key", "left").select(
-        "doc_id", "text", "key", "copies", "runs", F.col("doc_id").eqNullSafe(F.col("first")).alias("own")
+        "rest", "doc_id", "text", "key", "copies", "runs", F.col("doc_id").eqNullSafe(F.col("first")).alias("own")
     ).mapInArrow(last_level, shape)
     whole = recurring(marks)
 
@@ -164,10 +168,9 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words = [words[i] for i in np.flatnonzero(~gone).tolist()]
                 n_removed.append(n_words[-1] - len(words))
                 left.append(b" ".join(words))
-            columns = [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "text"])
+            columns = [batch.column("rest"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "n_words", "n_removed", "text"])
 
-    schema = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text").schema
-    return docs.join(whole, "key", "left").select("doc_id", "text", "runs").mapInArrow(removal, schema).withColumnsRenamed(
-        {"doc_id": doc_id, "text": text}
-    )
+    schema = docs.select("rest", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text").schema
+    left = docs.join(whole, "key", "left").select("rest", "doc_id", "text", "runs").mapInArrow(removal, schema)
+    return left.select("rest.*", F.col("text").alias(text), "n_words", "n_removed")

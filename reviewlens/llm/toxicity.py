@@ -176,7 +176,6 @@ def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: s
     text without any telling term (also a null or empty one) gets the share of
     toxic texts among examples of that kind.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     shape = f"array<struct<example:{dict(docs.dtypes)[doc_id]},cosine:double,toxic:boolean>>"
     schema = docs.select(doc_id, F.lit(0.0).alias("toxicity"), F.lit(None).cast(shape).alias("evidence")).schema
 
@@ -185,7 +184,7 @@ def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: s
         for batch in batches:
             own = batch.schema.field(0).type
             kind = kind or pa.list_(pa.struct([("example", own), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
-            found = [shared.value.score(content.as_py()) for content in batch.column(1)]
+            found = [model.score(content.as_py()) for content in batch.column(1)]
             columns = [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
