@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +77,16 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
                 else:
                     table += np.bincount(found, minlength=BUCKETS)
         for own, table in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([table.tobytes()])], names=["lang", "counts"])
+            seen = np.flatnonzero(table)
+            columns = [pa.array([own]).take(pa.array(np.zeros(len(seen), np.int64))), pa.array(seen), pa.array(table[seen])]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    sums = labelled.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     totals: dict[str, np.ndarray] = {}
-    for row in labelled.mapInArrow(run, "lang string, counts binary").toLocalIterator():
-        totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
+    for own in pc.unique(sums["lang"]).to_pylist():
+        part = sums.filter(pc.equal(sums["lang"], own))
+        totals[own] = np.bincount(part["gram"].to_numpy(), part["n"].to_numpy(), BUCKETS)
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.empty((0, 0)), np.empty((BUCKETS, 0), np.float32))

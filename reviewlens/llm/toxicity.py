@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +52,14 @@ class BlockMaxIndex:
             self.postings[term] = at, weights, most, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK)
 
     def nearest(self, query: dict[str, float], k: int) -> list[tuple[float, int]]:
-        """Up to ``k`` (cosine, number) with a cosine over zero, best first, ties to the lower number."""
+        """Up to ``k`` (cosine, number) with a cosine over zero, best first; of equal ones, those found first stay."""
         lists = [(weight, self.postings[term]) for term, weight in query.items() if term in self.postings]
         if not lists:
             return []
         bounds = sum(weight * most for weight, (_, _, most, _) in lists)
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-12:
+            if bounds[block] <= 0 or len(best) == k and bounds[block] <= 1e-12 - best[-1][0]:
                 break
             scores = np.zeros(BLOCK)
             for weight, (at, weights, _, ends) in lists:
@@ -80,27 +81,39 @@ class ToxicityModel:
     shares: np.ndarray
     base: float
 
-    def vector(self, found: Counter) -> dict[str, float]:
-        return weighted(found, self.idf)
+    def told(self, text: str | None) -> frozenset:
+        """The telling terms of a text with their counts."""
+        found = terms(text)
+        return frozenset((term, found[term]) for term in found.keys() & self.idf.keys())
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """The chance that a text is toxic and the examples that speak for it."""
-        near = self.index.nearest(self.vector(terms(text)), NEIGHBOURS)
+    def score(self, told: frozenset) -> tuple[float, list[dict]]:
+        """The chance that a text with these terms is toxic and the examples that speak for it."""
+        near = self.index.nearest(weighted(dict(told), self.idf), NEIGHBOURS)
         votes = np.array([self.shares[n] / (1.05 - cosine) for cosine, n in near])
         toxic = sum(vote for vote, (_, n) in zip(votes, near) if self.labels[n])
         score = float((toxic + self.base) / (votes.sum() + 1))
         return score, [{"example": self.ids[n], "cosine": cosine, "toxic": bool(self.labels[n])} for cosine, n in near[:3]]
 
 
-def sketch(text: str | None) -> int:
-    """The smallest hash of five words in a row, which copies and most near copies share."""
-    words = word_hashes((text or "").encode())
-    return int(min(window_hashes(words, min(5, len(words))), default=0)) if len(words) else 0
+def without_copies(rows: list) -> list:
+    """The rows without copies and most near copies of earlier ones, which would make chance words look telling.
 
-
-def weighted(found: Counter, idf: dict[str, float]) -> dict[str, float]:
+    Such texts share the smallest or the largest hash of five words in a row.
+    """
+    seen, kept = set(), []
+    for row in rows:
+        words = word_hashes((row["text"] or "").encode())
+        runs = window_hashes(words, min(5, len(words))) if len(words) else words
+        ends = {int(runs.min()), int(runs.max())} if len(runs) else {0}
+        if not ends & seen:
+            kept.append(row)
+        seen |= ends
+    return kept
+
+
+def weighted(found: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
     """The unit TF-IDF vector over the terms of ``idf``."""
-    vector = {term: (1 + np.log(found[term])) * idf[term] for term in found.keys() & idf.keys()}
+    vector = {term: (1 + np.log(found[term])) * idf[term] for term in sorted(found.keys() & idf.keys())}
     length = sum(w * w for w in vector.values()) ** 0.5
     return {term: float(w / length) for term, w in vector.items()}
 
@@ -134,9 +147,8 @@ def fit(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str
     rate = F.when(F.col("toxic") == 1, examples / max(sizes.get(1, 0), 1)).otherwise(examples / max(sizes.get(0, 0), 1))
     sample = F.broadcast(labels.where(part < rate))  # at most about twice `examples` rows
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    found = sorted(texts.join(sample, "id").toLocalIterator(), key=lambda row: row["id"])
-    distinct = {sketch(row["text"]): row for row in reversed(found)}  # copies would make chance words look telling
-    rows = [(row["id"], terms(row["text"]), row["toxic"]) for row in reversed(distinct.values())]
+    found = sorted(texts.join(sample, "id").collect(), key=lambda row: row["id"])
+    rows = [(row["id"], terms(row["text"]), row["toxic"]) for row in without_copies(found)]
     vocabulary = sorted(telling([(found, label) for _, found, label in rows], least))
     total, frequency = document_frequencies(texts, vocabulary)
     idf = {term: float(np.log((1 + total) / (1 + n)) + 1) for term, n in zip(vocabulary, frequency.tolist())}
@@ -150,23 +162,22 @@ def fit(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def document_frequencies(texts: DataFrame, vocabulary: list[str]) -> tuple[int, np.ndarray]:
-    """The number of rows, and of those that have each term. Each task sends one count per term."""
+    """The number of rows, and of those that have each term. Each task sends one count per term to be summed up."""
     order = {term: n for n, term in enumerate(vocabulary)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, counts = 0, np.zeros(len(order), np.int64)
+        counts = np.zeros(len(order) + 1, np.int64)
         for batch in batches:
-            rows += batch.num_rows
+            counts[-1] += batch.num_rows
             for content in batch.column(0).to_pylist():
                 for term in terms(content).keys() & order.keys():
                     counts[order[term]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([counts.tobytes()])], names=["rows", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "n"])
 
-    total, frequency = 0, np.zeros(len(order), np.int64)
-    for row in texts.select("text").mapInArrow(run, "rows long, counts binary").toLocalIterator():
-        total += row["rows"]
-        frequency = frequency + np.frombuffer(row["counts"], np.int64)
-    return total, frequency
+    frequency = np.zeros(len(order) + 1, np.int64)
+    for row in texts.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        frequency[row["term"]] = row["n"]
+    return int(frequency[-1]), frequency[:-1]
 
 
 def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,10 +192,11 @@ def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = None
+        score_of = lru_cache(100_000)(model.score)  # many texts have the same few terms
         for batch in batches:
             own = batch.schema.field(0).type
             kind = kind or pa.list_(pa.struct([("example", own), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
-            found = [model.score(content.as_py()) for content in batch.column(1)]
+            found = [score_of(model.told(content.as_py())) for content in batch.column(1)]
             columns = [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
