@@ -15,7 +15,7 @@ def test_every_rule_needs_its_keyword():
     assert len(rules) > 200
     for rule in rules:
         re.compile(rule.pattern)
-        assert rule.keyword in rule.pattern, rule
+        assert re.search(rf"(?<!\w){rule.keyword}(?!\w)", rule.pattern), rule
 
 
 def test_licenses(spark, documents):
