@@ -145,7 +145,7 @@ def validate_reports(reports: DataFrame) -> DataFrame:
     rid, reason, comment = F.col("review_id"), F.col("reason"), F.col("comment")
     e = errors_of(
         (rid.isNull() | (rid == ""), "review_id_missing"),
-        (rid.isNotNull() & (rid != "") & ~rid.rlike("^[A-Za-z0-9_-]+$"), "review_id_format"),
+        (rid.isNotNull() & (rid != "") & ~rid.rlike(r"^[A-Za-z0-9_-]+\z"), "review_id_format"),
         (reason.isNull() | (reason == ""), "reason_missing"),
         (reason.isNotNull() & (reason != "") & ~reason.isin(*REPORT_REASONS), "reason_invalid"),
         (F.length(comment) > 500, "comment_too_long"),

@@ -268,9 +268,8 @@ def rating_outliers(reviews: DataFrame, min_others: int = 5, k: int = 2) -> Data
     r = F.col("rating").cast("long")
 
     def test(p: str):
-        n = F.col(f"{p}n") - 1
-        s = F.col(f"{p}s") - r
-        q = F.col(f"{p}q") - r * r
+        # Decimals: the products below exceed a long once a key has about a million ratings.
+        n, s, q = (c.cast("decimal(38,0)") for c in (F.col(f"{p}n") - 1, F.col(f"{p}s") - r, F.col(f"{p}q") - r * r))
         var_num = n * q - s * s  # n(n-1) * sample variance
         fires = (n >= min_others) & (var_num > 0) & ((n * r - s) * (n * r - s) * (n - 1) > F.lit(k * k) * n * var_num)
         mean = s.cast("double") / n.cast("double")
