@@ -6,7 +6,9 @@ a large share of all reviews) into a single task. Instead rows are split by
 time bucket: each row is emitted once into its own bucket (as a target) and
 once into the next bucket (as context). With buckets at least W wide, every
 row of a target's window is present in the target's (key, bucket) partition,
-so the work of a hot key spreads over as many tasks as it has buckets.
+so the work of a hot key spreads over as many tasks as it has buckets. Within
+a bucket, counts are running totals rather than sliding frames, which Spark
+would sum anew for every row.
 """
 
 from __future__ import annotations
@@ -39,10 +41,13 @@ def bucketed(df: DataFrame, span_us: int, forward: bool = True, bucket_us: int |
     )
 
 
-def trailing(keys: Sequence[str], span_us: int, exclude_current_ts: bool = False) -> Window:
-    """Closed range frame [t - span, t] (or [t - span, t) ) within a (key, bucket) partition."""
-    w = Window.partitionBy(*keys, "_bk").orderBy("_us")
-    return w.rangeBetween(-span_us, -1 if exclude_current_ts else 0)
+def trailing(keys: Sequence[str], span_us: int) -> Window:
+    """Closed range frame [t - span, t] within a (key, bucket) partition.
+
+    For rows that are few per span (such as one per minute): Spark sums a
+    sliding frame anew for every row.
+    """
+    return Window.partitionBy(*keys, "_bk").orderBy("_us").rangeBetween(-span_us, 0)
 
 
 def _valid_ts(df: DataFrame) -> DataFrame:
@@ -63,14 +68,18 @@ def burst_members(reviews: DataFrame, hours: float = 2, n: int = 10) -> DataFram
     base = _valid_ts(reviews).select("review_id", norm_product("product_id").alias("product_id"), "ts")
 
     x = bucketed(base, span)
-    by_row = Window.partitionBy("product_id", "_bk").orderBy("_us", "review_id")
-    by_range = trailing(["product_id"], span)
+    in_bucket = Window.partitionBy("product_id", "_bk")
+    by_row = in_bucket.orderBy("_us", "review_id")
+    # Each review leaves the window once the span has passed; the next review then is the oldest one in it.
+    x = x.withColumn("_rn", F.row_number().over(by_row)).withColumn("_next", F.lead("_us").over(by_row))
+    posted = F.struct(F.col("_us").alias("_at"), F.col("_own").alias("_review"), F.lit(0).alias("_left"), F.lit(None).cast("long").alias("_oldest"))
+    left = F.struct((F.col("_us") + span + 1).alias("_at"), F.lit(False).alias("_review"), F.lit(1).alias("_left"), F.col("_next").alias("_oldest"))
+    x = x.select("*", F.inline(F.array(posted, left))).filter(F.col("_at") < (F.col("_bk") + 1) * F.lit(max(span, 1)))
+    so_far = in_bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     x = (
-        x.withColumn("_rn", F.row_number().over(by_row))
-        .withColumn("_left", F.min("_rn").over(by_range))
-        .withColumn("_start", F.min("ts").over(by_range))
-        .filter("_own")
-        .withColumn("_cnt", (F.col("_rn") - F.col("_left") + 1).cast("long"))
+        x.withColumn("_cnt", F.col("_rn") - F.sum("_left").over(so_far))
+        .withColumn("_start", F.timestamp_micros(F.coalesce(F.max("_oldest").over(so_far), F.min("_us").over(so_far))))
+        .filter("_review")
         .withColumn(
             "_closer",
             F.when(F.col("_cnt") >= n, F.struct(F.col("_us").alias("us"), F.col("ts").alias("end"),
@@ -95,28 +104,60 @@ def burst_members(reviews: DataFrame, hours: float = 2, n: int = 10) -> DataFram
     )
 
 
-def trailing_counts(reviews: DataFrame, key: str, spans: dict[str, int], distinct: dict[str, tuple[str, int]] | None = None,
-                    extra: dict[str, tuple[Column, int]] | None = None) -> DataFrame:
+def trailing_counts(reviews: DataFrame, key: str, spans: dict[str, int], distinct: dict[str, tuple[str | Column, int]] | None = None,
+                    extra: dict[str, tuple[Column, int]] | None = None, strictly_before: bool = False) -> DataFrame:
     """Per review with a non-empty ``key`` value: counts over closed trailing windows.
 
     ``spans`` maps an output name to a window width in microseconds;
     ``distinct`` maps an output name to (column, width) for distinct counts;
     ``extra`` maps an output name to (0/1 Column, width) for conditional counts.
+    With ``strictly_before``, other reviews at the very same time are left out:
+    a window holds [t - width, t) and the review itself.
+
+    A review adds to a count when it is posted and leaves it once its window
+    has passed, so each count is a running total over these changes and a busy
+    key costs no more per review than a quiet one. In a distinct count, a value
+    already leaves at its next occurrence, which then stands for it.
     """
     distinct = distinct or {}
     extra = extra or {}
-    widest = max([*spans.values(), *[w for _, w in distinct.values()], *[w for _, w in extra.values()]])
+    widths = {**spans, **{name: width for name, (_, width) in {**distinct, **extra}.items()}}
+    widest = max(*widths.values(), 1)
     df = _valid_ts(reviews).filter(F.col(key).isNotNull())
-    for name, (c, _) in extra.items():
-        df = df.withColumn(f"_x_{name}", c)
-    x = bucketed(df, widest)
-    for name, width in spans.items():
-        x = x.withColumn(name, F.count(F.lit(1)).over(trailing([key], width)))
-    for name, (c, width) in distinct.items():
-        x = x.withColumn(name, F.size(F.collect_set(c).over(trailing([key], width))).cast("long"))
-    for name, (_, width) in extra.items():
-        x = x.withColumn(name, F.sum(f"_x_{name}").over(trailing([key], width)).cast("long"))
-    return x.filter("_own").drop("_us", "_bk", "_own", *[f"_x_{n}" for n in extra])
+    for name, (c, _) in {**distinct, **extra}.items():
+        df = df.withColumn(f"_v_{name}", F.col(c) if isinstance(c, str) else c)
+    x = bucketed(df, widest).repartition(key, "_bk")  # one shuffle serves every window below
+
+    posted = F.col("_us") + int(strictly_before)
+    amounts = {name: F.lit(1) for name in spans} | {name: F.coalesce(f"_v_{name}", F.lit(0)) for name in extra}
+    leaving: dict = {}
+    for name in [*spans, *extra]:
+        leaving.setdefault(widths[name], (F.col("_us") + widths[name] + 1, []))[1].append(name)
+    for name in distinct:
+        same = Window.partitionBy(key, "_bk", f"_v_{name}").orderBy("_us")
+        x = x.withColumn(f"_next_{name}", F.lead("_us").over(same) + int(strictly_before))
+        if strictly_before:
+            last = F.max("_us").over(same.rangeBetween(Window.unboundedPreceding, -1))
+            x = x.withColumn(f"_new_{name}", F.col(f"_v_{name}").isNotNull() & (F.coalesce(last < F.col("_us") - widths[name], F.lit(True))))
+        amounts[name] = F.col(f"_v_{name}").isNotNull().cast("int")
+        leaving[name] = (F.least(F.col("_us") + widths[name] + 1, f"_next_{name}"), [name])
+
+    def change(at: Column, names: Sequence[str], sign: int, is_review: Column = F.lit(False)) -> Column:
+        by = [(amounts[name] * sign if name in names else F.lit(0)).cast("long").alias(f"_d_{name}") for name in widths]
+        return F.struct(at.alias("_at"), is_review.alias("_review"), *by)
+
+    changes = [change(at, names, -1) for at, names in leaving.values()]
+    if strictly_before:
+        changes += [change(F.col("_us"), [], 1, F.col("_own")), change(posted, list(widths), 1)]
+    else:
+        changes.append(change(posted, list(widths), 1, F.col("_own")))
+    x = x.select("*", F.inline(F.array(*changes))).filter(F.col("_at") < (F.col("_bk") + 1) * F.lit(widest))
+    so_far = Window.partitionBy(key, "_bk").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(f"_d_{name}").over(so_far) for name in widths}
+    if strictly_before:  # the review itself
+        own = {name: F.col(f"_new_{name}").cast("long") if name in distinct else amounts[name] for name in widths}
+        totals = {name: total + own[name] for name, total in totals.items()}
+    return x.select(*reviews.columns, "_review", *(total.cast("long").alias(name) for name, total in totals.items())).filter("_review").drop("_review")
 
 
 def trailing_velocity(reviews: DataFrame, rules: list[dict]) -> DataFrame:
@@ -137,15 +178,12 @@ def trailing_velocity(reviews: DataFrame, rules: list[dict]) -> DataFrame:
     for key, rs in sorted(by_key.items()):
         spans = {f"_c{i}": r["window_us"] for i, r in enumerate(rs)}
         counted = trailing_counts(base.select("review_id", "ts", key), key, spans)
+        hits = []
         for i, r in enumerate(rs):
             cnt = F.col(f"_c{i}") - (F.lit(1) if r.get("others") else F.lit(0))
             fired = cnt > r["n"] if r["op"] == ">" else cnt >= r["n"]
-            outs.append(
-                counted.filter(fired).select(
-                    "review_id", F.lit(r["rule_id"]).alias("rule_id"), F.col(key).alias("key_value"),
-                    cnt.cast("long").alias("window_count"),
-                )
-            )
+            hits.append(F.when(fired, F.struct(F.lit(r["rule_id"]).alias("rule_id"), F.col(key).alias("key_value"), cnt.cast("long").alias("window_count"))))
+        outs.append(counted.select("review_id", F.inline(F.array_compact(F.array(*hits)))))
     if not outs:
         return reviews.sparkSession.createDataFrame([], "review_id string, rule_id string, key_value string, window_count bigint")
     out = outs[0]
@@ -201,21 +239,10 @@ def spam_accounts(reviews: DataFrame, products: DataFrame, hours: float = 72, n:
         .withColumn("seller", F.coalesce(F.col("seller_id"), F.col("_pseller")))
         .select("review_id", "reviewer_id", "product_id", "ts", "seller")
     )
-    x = bucketed(base, span)
-    before = trailing(["reviewer_id"], span, exclude_current_ts=True)
-    x = (
-        x.withColumn("_n", F.count(F.lit(1)).over(before))
-        .withColumn("_p", F.collect_set("product_id").over(before))
-        .withColumn("_s", F.collect_set("seller").over(before))
-        .filter("_own")
-    )
-    own_seller = F.when(F.col("seller").isNotNull(), F.array("seller")).otherwise(F.array().cast("array<string>"))
-    x = x.select(
-        "review_id", "reviewer_id",
-        (F.col("_n") + 1).cast("long").alias("window_reviews"),
-        F.size(F.array_union("_p", F.array("product_id"))).cast("long").alias("window_products"),
-        F.size(F.array_union("_s", own_seller)).cast("long").alias("window_sellers"),
-    )
+    x = trailing_counts(
+        base, "reviewer_id", {"window_reviews": span},
+        distinct={"window_products": (F.col("product_id"), span), "window_sellers": (F.col("seller"), span)}, strictly_before=True,
+    ).select("review_id", "reviewer_id", "window_reviews", "window_products", "window_sellers")
     return x.filter((F.col("window_reviews") >= n) & (F.col("window_products") >= min_products) & (F.col("window_sellers") >= min_sellers))
 
 
@@ -240,12 +267,11 @@ def rapid_new_account(reviews: DataFrame, reviewers: DataFrame, minutes: int = 6
     span = minutes * MICROS_PER_MINUTE
     acc = reviewers.select("reviewer_id", "created_at").filter(F.col("created_at").isNotNull())
     base = _valid_ts(reviews).select("review_id", "reviewer_id", "ts")
-    x = bucketed(base, span)
-    x = x.withColumn("_n", F.count(F.lit(1)).over(trailing(["reviewer_id"], span, exclude_current_ts=True))).filter("_own")
+    x = trailing_counts(base, "reviewer_id", {"hour_count": span}, strictly_before=True)
     x = x.join(acc, "reviewer_id")
     age = micros("ts") - micros("created_at")
     young = (age >= 0) & (age < F.lit(int(max_age_hours * MICROS_PER_HOUR)))
-    return x.filter(young & (F.col("_n") + 1 > n)).select("review_id", "reviewer_id", (F.col("_n") + 1).cast("long").alias("hour_count"))
+    return x.filter(young & (F.col("hour_count") > n)).select("review_id", "reviewer_id", "hour_count")
 
 
 def rating_outliers(reviews: DataFrame, min_others: int = 5, k: int = 2) -> DataFrame:

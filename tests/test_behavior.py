@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from compare import assert_same, duck
@@ -77,3 +78,21 @@ def test_rapid_new_account_counts_the_last_hour(spark):
     reviewers = spark.createDataFrame([("A1", start), ("A2", None)], "reviewer_id string, created_at timestamp")
     got = {r.review_id: r.hour_count for r in W.rapid_new_account(reviews, reviewers).collect()}
     assert got == {"R5": 6, "R6": 7}
+
+
+def test_trailing_counts_match_plain_loops(spark):
+    # Made-up reviews in random order with equal times, window borders and null values.
+    rng = random.Random(7)
+    start = dt.datetime(2024, 3, 1)
+    rows = [(f"R{i}", rng.choice(["P1", "P2"]), rng.choice(["a", "b", "c", None]), start + dt.timedelta(minutes=rng.randrange(0, 200, 5))) for i in range(120)]
+    df = spark.createDataFrame(rows, "review_id string, product_id string, who string, ts timestamp")
+    hour = 60 * W.MICROS_PER_MINUTE
+    for before in (False, True):
+        got = W.trailing_counts(df, "product_id", {"n": hour}, {"people": ("who", hour)}, strictly_before=before)
+        want = {}
+        for rid, product, who, ts in rows:
+            window = [r for r in rows if r[1] == product and dt.timedelta(0) <= ts - r[3] <= dt.timedelta(hours=1)]
+            if before:
+                window = [r for r in window if r[3] < ts or r[0] == rid]
+            want[rid] = (len(window), len({r[2] for r in window} - {None}))
+        assert {r.review_id: (r.n, r.people) for r in got.collect()} == want
