@@ -1,9 +1,9 @@
 """Lexicon term sets.
 
-The lexicon and rule tables are small configuration tables (tens to a few
-thousand rows). Term sets are read once on the Spark driver, behind a size
-guard, and turned into literal Column expressions, so matching runs inside
-generated code on every executor without a join.
+The lexicon is a configuration table kept by people: it does not grow with the
+reviews. Term sets are read once on the Spark driver and sent to the executors
+as one array literal, so matching needs no join, and the plan stays the same
+for ten terms or a hundred thousand.
 """
 
 from __future__ import annotations
@@ -15,25 +15,13 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import wtrim
 
-# Largest configuration table read on the driver; beyond this, a caller must
-# use a join-based matcher instead of literal expressions.
-MAX_CONFIG_ROWS = 20_000
-
-
-def bounded_rows(df: DataFrame, what: str, limit: int = MAX_CONFIG_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; too large to inline as expressions")
-    return rows
-
-
 def active_terms(lexicon: DataFrame, categories: Iterable[str] | None = None) -> list[str]:
     """Distinct active terms, trimmed and lower-cased, sorted, optionally of some categories."""
     df = lexicon.filter(F.col("active") == F.lit(True))
     if categories is not None:
         df = df.filter(F.col("category").isin(list(categories)))
     df = df.select(F.lower(wtrim("term")).alias("term")).filter(F.col("term") != "").distinct()
-    return sorted(r["term"] for r in bounded_rows(df, "lexicon"))
+    return sorted(r["term"] for r in df.collect())
 
 
 def term_table(lexicon: DataFrame) -> list[dict]:
@@ -51,5 +39,5 @@ def term_table(lexicon: DataFrame) -> list[dict]:
     best = df.groupBy("term").agg(
         F.min(F.struct((-F.col("weight")).alias("nw"), F.col("category"), F.col("severity"), F.col("weight"))).alias("b")
     )
-    rows = bounded_rows(best.select("term", "b.category", "b.severity", "b.weight"), "lexicon")
+    rows = best.select("term", "b.category", "b.severity", "b.weight").collect()
     return sorted(({"term": r["term"], "category": r["category"], "severity": r["severity"], "weight": float(r["weight"])} for r in rows), key=lambda d: d["term"])

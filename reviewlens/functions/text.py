@@ -7,12 +7,14 @@ and ``\\b`` Unicode-aware, as Python's are by default.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewlens.functions.arrays import let
+
 # Stop words used by the token-based detectors, in the order they are listed.
 STOP_WORDS = (
     "this", "is", "a", "an", "the", "i", "it", "to", "and", "for",
@@ -21,6 +23,8 @@ STOP_WORDS = (
 
 WORD_RE = r"(?U)\w+"
 WHITESPACE_RE = r"(?U)\s+"
+NOT_AFTER_WORD, NOT_BEFORE_WORD = r"(?U)(?<!\w)", r"(?!\w)"
+SPECIAL_RE = r"([\\.^$|?*+()\[\]{}\-])"  # characters with a meaning of their own in a regular expression
 ASCII_PUNCT_RE = r"[!\"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"
 
 
@@ -73,36 +77,36 @@ def code_points(c: Column) -> Column:
     return F.length(c)
 
 
-def quote_literal(term: str) -> str:
-    """Quote a term for use inside a Java regular expression."""
-    return re.sub(r"([\\.^$|?*+()\[\]{}\-])", r"\\\1", term)
-
-
-def whole_word_pattern(term: str) -> str:
-    """A Java pattern matching ``term`` with no word character on either side."""
-    return r"(?U)(?<!\w)" + quote_literal(term) + r"(?!\w)"
-
-
 def count_matches(c: Column, pattern: str) -> Column:
     return F.regexp_count(c, F.lit(pattern))
 
 
-def any_substring(c: Column, terms: Iterable[str]) -> Column:
-    terms = list(terms)
-    if not terms:
-        return F.lit(False)
-    cond = F.lit(False)
-    for t in terms:
-        cond = cond | c.contains(t)
-    return cond
+def term_list(terms: Iterable[str]) -> Column:
+    """The terms as one array literal, whose size does not change the plan."""
+    return F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
 
 
 def substring_hits(c: Column, terms: Iterable[str]) -> Column:
     """Array of the terms that occur in ``c`` as substrings, in the given order."""
-    terms = list(terms)
-    if not terms:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(c.contains(t), F.lit(t)) for t in terms]))
+    return let(c, lambda text: F.filter(term_list(terms), lambda t: text.contains(t)))
+
+
+def term_counts(c: Column, terms: Iterable[str], whole_words: bool = True) -> Column:
+    """array<struct<term, n>>: the terms that occur in ``c`` and how often, in the given order.
+
+    A pattern is tried only for terms that the text contains.
+    """
+
+    def quoted(t: Column) -> Column:
+        literal = F.regexp_replace(t, SPECIAL_RE, r"\\$1")
+        return F.concat(F.lit(NOT_AFTER_WORD), literal, F.lit(NOT_BEFORE_WORD)) if whole_words else literal
+
+    def counts(text: Column) -> Column:
+        found = F.filter(term_list(terms), lambda t: text.contains(t))
+        counted = F.transform(found, lambda t: F.struct(t.alias("term"), F.regexp_count(text, quoted(t)).alias("n")))
+        return F.filter(counted, lambda h: h["n"] > 0)
+
+    return let(c, counts)
 
 
 def sha256_hex(c: Column) -> Column:

@@ -1,12 +1,13 @@
 """Text detectors and text preparation, each a row-local projection over reviews.
 
 Everything here is a narrow transformation (no shuffle): term lists from the
-lexicon arrive as Python lists and become literal expressions; regular
+lexicon arrive as Python lists and become array literals; regular
 expressions run in the JVM with ``(?U)`` for Unicode-aware classes.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,12 @@ from reviewlens.functions.text import (
     blank_to_null,
     content_tokens,
     count_matches,
-    quote_literal,
     sha256_hex,
     substring_hits,
+    term_counts,
+    term_list,
     text_or_empty,
     tokens,
-    whole_word_pattern,
     words,
 )
 
@@ -90,12 +91,7 @@ def top_keywords(df: DataFrame, k: int = 3) -> DataFrame:
 
 def sentiment_label(df: DataFrame, positive: Sequence[str], negative: Sequence[str]) -> DataFrame:
     low = F.lower(F.col("text"))
-    pos = F.lit(False)
-    for t in positive:
-        pos = pos | low.contains(t)
-    neg = F.lit(False)
-    for t in negative:
-        neg = neg | low.contains(t)
+    pos, neg = (F.size(substring_hits(low, terms)) > 0 for terms in (positive, negative))
     label = F.when(F.col("text").isNull(), "neutral").when(pos, "positive").when(neg, "negative").otherwise("neutral")
     return df.select("review_id", label.alias("sentiment"))
 
@@ -103,28 +99,20 @@ def sentiment_label(df: DataFrame, positive: Sequence[str], negative: Sequence[s
 def keyword_matches(df: DataFrame, terms: Sequence[str], min_terms: int = 2) -> DataFrame:
     """Reviews using at least ``min_terms`` distinct phrases as whole words in text or title."""
     terms = sorted(set(terms))
-    low_text = F.lower(text_or_empty("text"))
-    low_title = F.lower(text_or_empty("title"))
-    counts = [count_matches(low_text, whole_word_pattern(t)) + count_matches(low_title, whole_word_pattern(t)) for t in terms]
-    if not terms:
-        return df.sparkSession.createDataFrame([], "review_id string, matched_terms array<string>, hits bigint")
-    matched = F.array_compact(F.array(*[F.when(c > 0, F.lit(t)) for t, c in zip(terms, counts)]))
-    hits = sum(counts[1:], counts[0]).cast("long")
-    out = df.select("review_id", matched.alias("matched_terms"), hits.alias("hits"))
-    return out.filter(F.size("matched_terms") >= min_terms)
+    found = F.concat(*(term_counts(F.lower(text_or_empty(c)), terms) for c in ("text", "title")))
+    x = df.select("review_id", found.alias("_f"))
+    matched = F.array_sort(F.array_distinct(F.transform("_f", lambda h: h["term"])))
+    return x.select("review_id", matched.alias("matched_terms"), total_count(F.col("_f")).alias("hits")).filter(F.size("matched_terms") >= min_terms)
+
+
+def total_count(found: Column) -> Column:
+    return F.aggregate(found, F.lit(0).cast("long"), lambda total, h: total + h["n"])
 
 
 def lexicon_term_hits(df: DataFrame, table: Sequence[dict]) -> DataFrame:
     """One row per review and lexicon term it contains, with the review's capped content score."""
-    low = F.lower(text_or_empty("text"))
-    if not table:
-        return df.sparkSession.createDataFrame([], "review_id string, term string, category string, severity string, weight double, content_score double")
-    structs = [
-        F.when(low.contains(e["term"]), F.struct(F.lit(e["term"]).alias("term"), F.lit(e["category"]).cast("string").alias("category"),
-                                                  F.lit(e["severity"]).cast("string").alias("severity"), F.lit(float(e["weight"])).alias("weight")))
-        for e in table
-    ]
-    hits = F.array_compact(F.array(*structs))
+    entries = F.from_json(F.lit(json.dumps(list(table))), "array<struct<term:string,category:string,severity:string,weight:double>>")
+    hits = A.let(F.lower(text_or_empty("text")), lambda text: F.filter(entries, lambda e: text.contains(e["term"])))
     x = df.select("review_id", hits.alias("_h")).filter(F.size("_h") > 0)
     score = F.least(F.lit(1.0), F.aggregate("_h", F.lit(0.0), lambda acc, h: acc + h["weight"]))
     x = x.withColumn("content_score", score).select("review_id", F.explode("_h").alias("h"), "content_score")
@@ -134,9 +122,7 @@ def lexicon_term_hits(df: DataFrame, table: Sequence[dict]) -> DataFrame:
 def contact_spam(df: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """First hit among spam phrases, a URL, a messenger handle with a phone number, an e-mail address."""
     low = F.lower(text_or_empty("text"))
-    phrase = F.lit(None).cast("string")
-    for t in sorted(set(phrases), reverse=True):
-        phrase = F.when(low.contains(t), F.lit(t)).otherwise(phrase)
+    phrase = F.get(substring_hits(low, sorted(set(phrases))), F.lit(0))
     url = F.regexp_extract(low, r"(?U)https?://\S+", 0)
     messenger = F.regexp_extract(low, r"(?U)\b(?:whatsapp|telegram|instagram|facebook)\s*\d{10,}\b", 0)
     email = F.regexp_extract(low, r"(?U)\b[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\b", 0)
@@ -194,7 +180,7 @@ def style_anomalies(df: DataFrame) -> DataFrame:
         ((letters > 0) & (upper > letters * 0.5) & (length > 20), "caps_letters"),
         (t.rlike(r"[!?.]{3,}|[!?. ]{2,}[!?. ]{2,}"), "punctuation_run"),
         (count_matches(t, "!") > 5, "exclamations"),
-        (t.rlike(r"(.)\1{3,}"), "char_run"),
+        (t.rlike(r"(?s)(.)\1{3,}"), "char_run"),
         (length < 15, "tiny_text"),
         ((nt >= 1) & (nt <= 4) & F.forall(toks, lambda x: F.array_contains(stop, x)), "only_stop_words"),
     ]
@@ -203,8 +189,7 @@ def style_anomalies(df: DataFrame) -> DataFrame:
 
 
 def sentiment_counts(toks: Column, positive: Sequence[str], negative: Sequence[str]) -> tuple[Column, Column]:
-    pos = F.array(*[F.lit(w) for w in sorted(set(positive))]) if positive else F.array().cast("array<string>")
-    neg = F.array(*[F.lit(w) for w in sorted(set(negative))]) if negative else F.array().cast("array<string>")
+    pos, neg = term_list(sorted(set(positive))), term_list(sorted(set(negative)))
     pc = F.size(F.filter(toks, lambda x: F.array_contains(pos, x)))
     nc = F.size(F.filter(toks, lambda x: F.array_contains(neg, x)))
     return pc, nc
@@ -242,10 +227,7 @@ def rating_text_mismatch(df: DataFrame) -> DataFrame:
 
 
 def _any_whole_word(low: Column, terms: Sequence[str]) -> Column:
-    if not terms:
-        return F.lit(False)
-    alt = "|".join(quote_literal(t) for t in sorted(set(terms), key=lambda s: (-len(s), s)))
-    return low.rlike(r"(?U)(?<!\w)(?:" + alt + r")(?!\w)")
+    return F.size(term_counts(low, sorted(set(terms)))) > 0
 
 
 def moderate_content(df: DataFrame, spam: Sequence[str], hate: Sequence[str], illegal: Sequence[str],
@@ -270,14 +252,8 @@ def moderate_content(df: DataFrame, spam: Sequence[str], hate: Sequence[str], il
 
 def keyword_stuffing(df: DataFrame, terms: Sequence[str], hits: int = 5, density: float = 0.15) -> DataFrame:
     """Whole-word spam-term hits: at least ``hits``, or a share of the words of at least ``density``."""
-    terms = sorted(set(terms))
-    low = F.lower(text_or_empty("text"))
-    if not terms:
-        return df.sparkSession.createDataFrame([], "review_id string, keyword_count int, total_words int, density double, found_terms array<string>")
-    counts = [count_matches(low, whole_word_pattern(t)) for t in terms]
-    kc = sum(counts[1:], counts[0]).cast("int")
-    found = F.array_compact(F.array(*[F.when(c > 0, F.lit(t)) for t, c in zip(terms, counts)]))
-    x = df.select("review_id", kc.alias("keyword_count"), F.size(words("text")).alias("total_words"), found.alias("found_terms"))
+    x = df.select("review_id", term_counts(F.lower(text_or_empty("text")), sorted(set(terms))).alias("_f"), F.size(words("text")).alias("total_words"))
+    x = x.select("review_id", total_count(F.col("_f")).cast("int").alias("keyword_count"), "total_words", F.transform("_f", lambda h: h["term"]).alias("found_terms"))
     x = x.withColumn("density", F.col("keyword_count") / F.col("total_words"))
     num, den = _ratio(density)
     fired = (F.col("total_words") > 0) & ((F.col("keyword_count") >= hits) | (F.col("keyword_count") * den >= F.col("total_words") * num))

@@ -35,7 +35,8 @@ def current_reviews(reviews: DataFrame, columns: Sequence[str] | None = None) ->
     cols = [c for c in (columns or REVIEW_COLUMNS) if c not in ("review_id",)]
     if "ingested_at" not in cols:
         cols.append("ingested_at")
-    latest = reviews.groupBy("review_id").agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_r"))
+    # Deliveries are rarely repeated, so sorting them once after the shuffle beats a partial aggregation before it.
+    latest = reviews.select("review_id", *cols).repartition("review_id").groupBy("review_id").agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_r"))
     return latest.select("review_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

@@ -13,12 +13,13 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import active_terms, bounded_rows
-from reviewlens.functions.text import blank_to_null, norm_product, text_or_empty, wtrim
+from reviewlens.functions.lexicon import active_terms
+from reviewlens.functions.text import blank_to_null, norm_product, sha256_hex, term_counts, text_or_empty, wtrim
 from reviewlens.functions.time import MICROS_PER_HOUR, age_days, duration_micros, micros, ts_lit
 from reviewlens.operators import accounts as A
 from reviewlens.operators import content as C
@@ -57,19 +58,14 @@ def _ids(df: DataFrame) -> DataFrame:
 
 def _keyword_rule(ctx: RuleContext, p: dict) -> DataFrame:
     terms = ctx.terms([p["category"]] if p.get("category") else None)
-    cols = p.get("cols", ["text"])
     mode, require, n = p.get("mode", "substring"), p.get("require", "any"), int(p.get("n", 1))
-    hits = []
-    for t in terms:
-        pat = C.whole_word_pattern(t) if mode == "word" else C.quote_literal(t)
-        cnt = sum((F.regexp_count(F.lower(text_or_empty(c)), F.lit(pat)) for c in cols), F.lit(0))
-        hits.append(cnt)
-    if not hits:
-        return ctx.reviews.sparkSession.createDataFrame([], "review_id string")
-    distinct = sum((F.when(h > 0, 1).otherwise(0) for h in hits), F.lit(0))
-    total = sum(hits, F.lit(0))
-    cond = {"any": distinct >= 1, "all": distinct == len(hits), "distinct": distinct >= n, "count": total >= n}[require]
-    return ctx.reviews.filter(cond).select("review_id")
+    if mode not in ("word", "substring"):
+        raise ValueError(f"unknown keyword mode {mode!r}; use 'word' or 'substring'")
+    found = F.concat(*(term_counts(F.lower(text_or_empty(c)), terms, mode == "word") for c in p.get("cols", ["text"])))
+    x = ctx.reviews.select("review_id", found.alias("_f"))
+    distinct = F.size(F.array_distinct(F.transform("_f", lambda h: h["term"])))
+    conditions = {"any": distinct >= 1, "all": distinct == max(len(terms), 1), "distinct": distinct >= n, "count": C.total_count(F.col("_f")) >= n}
+    return x.filter(conditions[require]).select("review_id")
 
 
 def _rule_detectors() -> dict[str, Callable[[RuleContext, dict], DataFrame]]:
@@ -103,6 +99,9 @@ def _rule_detectors() -> dict[str, Callable[[RuleContext, dict], DataFrame]]:
             int(p.get("min_length", 0)), ctx.as_of if p.get("hours") else None, float(p["hours"]) if p.get("hours") else None,
         )),
         "match_blocklist": lambda ctx, p: _ids(J.blocklist_matches(ctx.reviews, ctx.blocklist)),
+        "conditions": lambda ctx, p: _ids(apply_conditions(
+            ctx.reviews, ctx.reviewers, ctx.products, [{"rule_id": "_", "name": "_", "severity": "LOW", "params": p}]
+        )),
     }
 
 
@@ -138,34 +137,40 @@ def enabled_rules(rules: DataFrame, rule_ids: Sequence[str] | None = None) -> li
     if rule_ids is not None:
         df = df.filter(F.col("rule_id").isin(list(rule_ids)))
     out = []
-    for r in sorted(bounded_rows(df, "rules"), key=lambda r: r["rule_id"]):
+    for r in sorted(df.collect(), key=lambda r: r["rule_id"]):
         d = r.asDict()
         d["params"] = json.loads(d.get("params") or "{}")
         out.append(d)
     return out
 
 
-def rule_flags(ctx: RuleContext, rules: DataFrame, rule_ids: Sequence[str] | None = None) -> DataFrame:
-    """(review_id, rule_id) for every enabled rule of a known type; unknown types are skipped."""
+def rule_hits(ctx: RuleContext, rules: DataFrame, rule_ids: Sequence[str] | None = None) -> DataFrame:
+    """(review_id, rule_id, reason) for every enabled rule of a built-in or caller-supplied type.
+
+    The reason is the rule's name, unless a caller's function gives one. Rules
+    of other types are skipped with a warning.
+    """
     detectors = _rule_detectors()
     parts = []
     for rule in enabled_rules(rules, rule_ids):
-        kind = rule["rule_type"]
-        if kind in detectors:
-            ids = detectors[kind](ctx, rule["params"])
-        elif kind in ctx.custom:
-            fired = ctx.custom[kind](rule["params"])
-            ids = ctx.reviews.filter(fired["triggered"]).select("review_id")
+        kind, name = rule["rule_type"], F.lit(rule["name"])
+        if kind in ctx.custom:
+            hits = ctx.reviews.select("review_id", ctx.custom[kind](rule["params"]).alias("_r")).filter("_r.triggered")
+            reason = F.coalesce("_r.reason", name)
+        elif kind in detectors:
+            hits, reason = detectors[kind](ctx, rule["params"]), name
         else:
             log.warning("skipping rule %s: no detector for type %r", rule["rule_id"], kind)
             continue
-        parts.append(ids.select("review_id", F.lit(rule["rule_id"]).alias("rule_id")))
+        parts.append(hits.select("review_id", F.lit(rule["rule_id"]).alias("rule_id"), reason.alias("reason")))
     if not parts:
-        return ctx.reviews.sparkSession.createDataFrame([], "review_id string, rule_id string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        return ctx.reviews.sparkSession.createDataFrame([], "review_id string, rule_id string, reason string")
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def rule_flags(ctx: RuleContext, rules: DataFrame, rule_ids: Sequence[str] | None = None) -> DataFrame:
+    """(review_id, rule_id) for every enabled rule that fires."""
+    return rule_hits(ctx, rules, rule_ids).select("review_id", "rule_id")
 
 
 def apply_rules(ctx: RuleContext, rules: DataFrame) -> DataFrame:
@@ -176,27 +181,12 @@ def apply_rules(ctx: RuleContext, rules: DataFrame) -> DataFrame:
 
 
 def custom_rules(ctx: RuleContext, rules: DataFrame) -> DataFrame:
-    """Caller's own rules: each ``fn(params) -> struct<triggered boolean, reason string>`` over the reviews.
+    """The caller's own rules next to the built-in ones, each hit with its reason.
 
-    The reason defaults to the rule's name when the function gives none.
+    ``ctx.custom`` maps a rule type to a function from the rule's parameters to
+    a struct<triggered boolean, reason string> over the reviews.
     """
-    parts = []
-    for rule in enabled_rules(rules):
-        fn = ctx.custom.get(rule["rule_type"])
-        if fn is None:
-            continue
-        res = fn(rule["params"])
-        parts.append(
-            ctx.reviews.select("review_id", res.alias("_r")).filter(F.col("_r.triggered")).select(
-                "review_id", F.lit(rule["rule_id"]).alias("rule_id"), F.coalesce(F.col("_r.reason"), F.lit(rule["name"])).alias("reason")
-            )
-        )
-    if not parts:
-        return ctx.reviews.sparkSession.createDataFrame([], "review_id string, rule_id string, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rule_hits(ctx, rules)
 
 
 def risk_score(flags: DataFrame, rules: DataFrame, cap: int = 100) -> DataFrame:
@@ -289,13 +279,15 @@ def apply_conditions(reviews: DataFrame, reviewers: DataFrame, products: DataFra
     products carrying the exact same text. A null input makes a condition false
     and an unknown condition makes its rule match nothing.
     """
-    r = reviews.filter(F.col("ts").isNotNull()).withColumn("product_id", norm_product("product_id"))
+    r = reviews.filter(F.col("ts").isNotNull()).select(
+        "review_id", "reviewer_id", "rating", "ts", norm_product("product_id").alias("product_id"), sha256_hex(F.col("text")).alias("_text")
+    )
     vel = W.trailing_counts(r.select("review_id", "product_id", "ts"), "product_id", {"_vel": MICROS_PER_HOUR}).select("review_id", "_vel")
-    dup = r.filter(F.col("text").isNotNull()).groupBy("text").agg(F.count_distinct("product_id").alias("_dup"))
+    dup = r.filter(F.col("_text").isNotNull()).groupBy("_text").agg(F.count_distinct("product_id").alias("_dup"))
     acc = reviewers.select("reviewer_id", "created_at")
     prod = products.select(norm_product("product_id").alias("_pid"), "launched_at")
     x = (
-        r.join(vel, "review_id", "left").join(dup, "text", "left").join(acc, "reviewer_id", "left")
+        r.join(vel, "review_id", "left").join(dup, "_text", "left").join(acc, "reviewer_id", "left")
         .join(prod, F.col("product_id") == F.col("_pid"), "left")
     )
     ops = {"<": lambda a, b: a < b, ">": lambda a, b: a > b, "<=": lambda a, b: a <= b, ">=": lambda a, b: a >= b, "==": lambda a, b: a == b}

@@ -7,7 +7,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import bounded_rows
 from reviewlens.functions.time import duration_micros
 from reviewlens.operators import windows as W
 from reviewlens.operators.prep import current_reviews
@@ -45,7 +44,7 @@ GROUP BY x.review_id, x.product_id, x.ts
 
 def velocity_rules(rules: DataFrame, rule_type: str = "trailing_velocity") -> list[dict]:
     """Enabled trailing-count rules from the rule table, parsed on the driver (a small config table)."""
-    rows = bounded_rows(rules.filter((F.col("enabled") == F.lit(True)) & (F.col("rule_type") == rule_type)), "rules")
+    rows = rules.filter((F.col("enabled") == F.lit(True)) & (F.col("rule_type") == rule_type)).collect()
     out = []
     for r in sorted(rows, key=lambda r: r["rule_id"]):
         p = json.loads(r["params"] or "{}")

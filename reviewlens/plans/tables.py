@@ -290,7 +290,7 @@ def moderation_queue(spark: SparkSession, folder: str, k: int = 100) -> DataFram
     flags, status, scores = _open_flag_state(t, cur)
     fl = flags.groupBy("review_id").agg(F.max("flagged_at").alias("_flag_ts"))
     reps = V.validate_reports(t.reports).filter("is_valid")
-    rp = reps.groupBy("review_id").agg(F.max_by("source", "ts").alias("_src"), F.max("ts").alias("_rep_ts"))
+    rp = reps.groupBy("review_id").agg(F.max_by("source", F.struct("ts", "report_id")).alias("_src"), F.max("ts").alias("_rep_ts"))
     x = cur.join(fl, "review_id", "left").join(rp, "review_id", "left").filter(F.col("_flag_ts").isNotNull() | F.col("_rep_ts").isNotNull())
     x = x.join(status, "review_id", "left").withColumn("status", F.coalesce("status", F.lit("new")))
     x = x.filter(F.col("status").isin("flagged", "needs_investigation", "new")).join(scores, "review_id", "left")

@@ -7,7 +7,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens.operators import scoring
 from reviewlens.plans import behavior, content, tables
 
 SOURCES = {
@@ -148,3 +150,20 @@ def test_search_and_queue(spark, data_root, which):
     assert_same(tables.search_flagged(spark, folder), want, list(want.columns))
     want = con.execute(QUEUE_SQL).df()
     assert_same(tables.moderation_queue(spark, folder), want, list(want.columns))
+
+
+def test_caller_rules_run_next_to_built_in_ones(spark, sf0001):
+    t = tables.Tables(spark, sf0001)
+    ctx = tables.rule_context(t)
+    ctx.custom = {"custom_script": tables.short_extreme_rule}
+    conditions = [r["rule_id"] for r in scoring.condition_rules(t.rules)]
+    rows = scoring.custom_rules(ctx, t.rules.filter(F.col("rule_id").isin("RL005", "RL028", *conditions))).collect()
+    assert {"RL005", "RL028"} <= {r.rule_id for r in rows} and all(r.reason for r in rows)
+    matched = {r.review_id for r in tables.apply_conditions(spark, sf0001).collect()}
+    assert {r.review_id for r in rows if r.rule_id in conditions} == matched
+
+
+def test_unknown_keyword_mode_is_an_error(spark):
+    ctx = scoring.RuleContext(reviews=spark.createDataFrame([("R1", "text")], "review_id string, text string"), lexicon=None, _terms={None: ["text"]})
+    with pytest.raises(ValueError, match="keyword mode"):
+        scoring._keyword_rule(ctx, {"mode": "fuzzy"})

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators import content as C
 from reviewlens.operators.prep import current_reviews
@@ -122,3 +123,17 @@ def test_entropy(spark, small_texts, which):
     got = {r.review_id: r.entropy for r in C.low_entropy(df).collect()}
     for rid, t in df.select("review_id", "text").collect():
         assert got[rid] == pytest.approx(entropy_rule(t), abs=1e-9)
+
+
+def test_large_term_lists_match_plain_python(spark):
+    # Made-up terms: 50,000 numbered codes, some with characters that are special in patterns.
+    terms = [f"code{i}" if i % 3 else f"c+{i}.x" for i in range(50_000)]
+    texts = [None, "", "code1 code10 and xcode100", "c+300.x c+300.x (c+3.x)", "c+300yx code49999"]
+    df = _frame(spark, texts).withColumn("title", F.lit("code2"))
+    whole = {f"R{i:03d}": [t for t in terms if re.search(rf"(?<!\w){re.escape(t)}(?!\w)", text or "")]
+             for i, text in enumerate(texts) if text}
+    got = {r.review_id: r.matched_terms for r in C.keyword_matches(df, terms, min_terms=1).collect()}
+    assert got == {f"R{i:03d}": sorted({*whole.get(f"R{i:03d}", []), "code2"}) for i in range(len(texts))}
+    table = [{"term": t, "category": "spam", "severity": "LOW", "weight": 0.1} for t in terms]
+    hits = {(r.review_id, r.term) for r in C.lexicon_term_hits(df, table).collect()}
+    assert hits == {(f"R{i:03d}", t) for i, text in enumerate(texts) for t in terms if t in (text or "")}

@@ -54,7 +54,7 @@ def style_flags(text):
         flags.append("punctuation_run")
     if t.count("!") > 5:
         flags.append("exclamations")
-    if re.search(r"(.)\1{3,}", t):
+    if re.search(r"(.)\1{3,}", t, re.DOTALL):
         flags.append("char_run")
     if length < 15:
         flags.append("tiny_text")
