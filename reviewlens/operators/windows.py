@@ -160,6 +160,21 @@ def trailing_counts(reviews: DataFrame, key: str, spans: dict[str, int], distinc
     return x.select(*reviews.columns, "_review", *(total.cast("long").alias(name) for name, total in totals.items())).filter("_review").drop("_review")
 
 
+def busiest_days(reviews: DataFrame, key: str, account: str, span_us: int) -> DataFrame:
+    """Keys used by at least two accounts within ``span_us``, with the trailing window of most accounts.
+
+    Of equal windows the earliest counts. ``day_end`` is its end, ``reviews``
+    and ``reviewer_ids`` describe what lies in it.
+    """
+    counted = trailing_counts(reviews.select(key, account, "ts"), key, {"reviews": span_us}, distinct={"accounts": (account, span_us)})
+    order = F.struct("accounts", (-micros("ts")).alias("earliest"))
+    best = counted.groupBy(key).agg(F.max_by(F.struct("accounts", F.col("ts").alias("day_end"), "reviews"), order).alias("_b"))
+    best = best.select(key, "_b.*").where("accounts > 1")
+    inside = (micros("ts") <= micros("day_end")) & (micros("ts") >= micros("day_end") - span_us)
+    ids = reviews.join(best.select(key, "day_end"), key).where(inside).groupBy(key).agg(F.array_sort(F.collect_set(account)).alias("reviewer_ids"))
+    return best.join(ids, key).select(key, "accounts", "day_end", "reviews", "reviewer_ids")
+
+
 def trailing_velocity(reviews: DataFrame, rules: list[dict]) -> DataFrame:
     """Apply trailing-count threshold rules to every review.
 

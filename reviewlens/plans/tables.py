@@ -271,16 +271,22 @@ def _open_flag_state(t: Tables, cur: DataFrame):
     return flags, status, scores
 
 
-def search_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    cur = _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
-    flags, status, scores = _open_flag_state(t, cur)
-    per = flags.groupBy("review_id").agg(F.min("flagged_at").alias("first_flagged_at"), F.array_sort(F.collect_set("category")).alias("categories"))
-    cand = (
-        cur.join(per, "review_id").join(status, "review_id", "left").join(scores, "review_id", "left")
+def flagged_candidates(t: Tables, cur: DataFrame, scores: DataFrame) -> DataFrame:
+    """Flagged reviews with status, score, first flag time and flag categories."""
+    per = flag_events(t.decisions).groupBy("review_id").agg(
+        F.min("flagged_at").alias("first_flagged_at"), F.array_sort(F.collect_set("category")).alias("categories")
+    )
+    return (
+        cur.join(per, "review_id").join(latest_status(t.decisions), "review_id", "left").join(scores, "review_id", "left")
         .withColumn("status", F.coalesce("status", F.lit("new")))
         .withColumn("score", F.coalesce("risk_score", F.lit(0).cast("decimal(10,2)")))
     )
+
+
+def search_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    cur = _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
+    cand = flagged_candidates(t, cur, _scores(t, cur))
     return Q.search_flagged(cand, ("flagged", "needs_investigation"), (25, 100), ("2024-04-01", "2024-04-30"), "refund")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "reviewlens",
@@ -37,18 +38,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is.
-    Only when it is unset (local runs and tests) a fresh local folder is
-    created and registered, so checkpoints and job outputs have a home.
+    Where it is unset, a local session gets a new local folder. On a cluster
+    that would be lost with its machine, so there the setting is required.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return str(root)
+    if root:
+        context.setCheckpointDir(root)
+        return str(root)
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+    return str(context.getCheckpointDir())
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -58,3 +60,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A path under ``spark.checkpoint.dir`` that no other run uses."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Cuts the lineage: later steps read the table instead of computing it again,
+    also after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def job_store(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps its tables between runs: one place per job and input folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/stores/{job}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"

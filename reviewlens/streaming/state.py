@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
+NOT_WRITTEN_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class BatchTables:
@@ -37,9 +38,8 @@ class BatchTables:
 
     def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
         """All rows of earlier batches (``batch_id < before``), or every batch when ``before`` is None."""
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        df = self._written(name)
+        if df is None:
             return self.spark.createDataFrame([], f"{schema}, {BATCH} bigint")
         if before is not None:
             df = df.filter(F.col(BATCH) < F.lit(before))
@@ -47,11 +47,23 @@ class BatchTables:
 
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether ``batch_id`` already wrote rows to ``name`` (a finished earlier attempt)."""
+        df = self._written(name)
+        return df is not None and not df.filter(F.col(BATCH) == F.lit(batch_id)).isEmpty()
+
+    def next_batch(self, name: str) -> int:
+        """The number after the last batch that wrote rows to ``name``, for jobs that run now and then."""
+        df = self._written(name)
+        last = df.agg(F.max(BATCH)).first()[0] if df is not None else None
+        return 0 if last is None else last + 1
+
+    def _written(self, name: str) -> DataFrame | None:
+        """The table, or None while it has no rows. Any other failure to read it is an error."""
         try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return False
-        return df.filter(F.col(BATCH) == F.lit(batch_id)).limit(1).count() > 0
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() not in NOT_WRITTEN_YET:
+                raise
+            return None
 
     def write(self, df: DataFrame, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write this batch's rows, replacing any rows an earlier attempt of the same batch wrote."""

@@ -7,7 +7,7 @@ import os
 import pytest
 from compare import assert_same, duck
 
-from reviewlens.plans import accounts, ingest, table_sql, tables
+from reviewlens.plans import accounts, history, history_sql, ingest, table_sql, tables
 
 CASES = [
     (tables.exact_duplicate_groups, table_sql.EXACT_DUPLICATE_GROUPS_SQL),
@@ -36,6 +36,9 @@ CASES = [
     (tables.apply_conditions, table_sql.APPLY_CONDITIONS_SQL),
     (ingest.write_json_archive, table_sql.WRITE_JSON_ARCHIVE_SQL),
     (ingest.lake_backfill, table_sql.LAKE_BACKFILL_SQL),
+    (history.account_rings, history_sql.ACCOUNT_RINGS_SQL),
+    (history.shared_origin_devices, history_sql.SHARED_ORIGIN_DEVICES_SQL),
+    (history.page_review_history, history_sql.PAGE_REVIEW_HISTORY_SQL),
 ]
 
 
