@@ -69,11 +69,6 @@ def route_dead_letters(df: DataFrame) -> DataFrame:
     )
 
 
-def write_routes(routed: DataFrame, path: str) -> None:
-    """Write both routes in one pass, as partitions route=valid and route=dead_letter."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
-
-
 def bundles(reviews: DataFrame, products: DataFrame, reviewers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Nested {product, reviewer, order, review} records, one per review."""
     r = reviews

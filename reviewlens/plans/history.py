@@ -22,7 +22,7 @@ from reviewlens.session import job_store, stored
 from reviewlens.sources.messages import review_items, route_items
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.jobs import ABUSE_CATEGORIES, audit_events, dead_letters, judge
-from reviewlens.streaming.state import BATCH, BatchTables
+from reviewlens.streaming.state import BatchTables, keep
 
 ITEM = ("topic", "shard", "msg_offset", "item")
 
@@ -100,8 +100,7 @@ def rule_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """How many reviews each rule flagged rightly and wrongly; wrong flags are logged in the job's store as ``false_flags``."""
     t = Tables(spark, folder)
     judged = stored(H.judged_flags(all_flags(t), t.decisions), "judged-flags")
-    log = BatchTables(spark, job_store(spark, "rule_feedback", folder))
-    log.write(judged.where("verdict = 'mark_legitimate'").select("rule_id", "review_id"), "false_flags", log.next_batch("false_flags"))
+    keep(judged.where("verdict = 'mark_legitimate'").select("rule_id", "review_id"), "rule_feedback", folder, "false_flags")
     return H.rule_feedback(judged, t.rules)
 
 
@@ -109,12 +108,7 @@ def daily_moderation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The managers' daily report. It is kept in the job's store as ``report``, where a day's latest row counts."""
     t = Tables(spark, folder)
     scores = R.risk_score(scored_flags(t), t.rules)
-    store = BatchTables(spark, job_store(spark, "daily_moderation_report", folder))
-    run = store.next_batch("report")
-    report = H.daily_report(t.reviews, t.decisions, scores)
-    store.write(report, "report", run)
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in report.schema)
-    return store.read("report", schema).where(F.col(BATCH) == run).drop(BATCH)
+    return keep(H.daily_report(t.reviews, t.decisions, scores), "daily_moderation_report", folder, "report")
 
 
 def reprocess_archive(spark: SparkSession, folder: str) -> DataFrame:

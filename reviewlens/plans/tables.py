@@ -28,6 +28,7 @@ from reviewlens.operators.prep import current_reviews, flag_events, latest_statu
 from reviewlens.plans import AS_OF
 from reviewlens.plans.behavior import velocity_rules
 from reviewlens.sources.tables import Tables
+from reviewlens.streaming.state import keep
 
 # Rules whose flags make up a review's risk score and verdict.
 SCORED_RULES = ("RL004", "RL005", "RL008", "RL009", "RL017", "RL020", "RL022")
@@ -78,16 +79,23 @@ MARK = "2024-05-01 00:00:00"
 
 
 def moderation_apply_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysts' latest valid decisions. The store gets the updated reviews (``reviews``) and what was rejected (``rejected``)."""
     t = Tables(spark, folder)
-    return M.apply_decisions(t.decisions, _cur(t, "ts"))
+    cur = _cur(t)
+    rejected = M.decision_validity(t.decisions, cur).where("reject_reason is not null").select(*t.decisions.columns, "reject_reason")
+    keep(rejected, "moderation_apply_decisions", folder, "rejected")
+    applied = M.apply_decisions(t.decisions, cur)
+    reviews = keep(cur.join(applied, "review_id", "left"), "moderation_apply_decisions", folder, "reviews")
+    return reviews.where("status is not null").select(*applied.columns)
 
 
 def upsert_reviews(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
-    """Patch-merge the deliveries after ``mark`` into the snapshot of those up to it."""
+    """Patch-merge the deliveries after ``mark`` into the snapshot of those up to it, and store the new snapshot."""
     r = Tables(spark, folder).reviews
     cols = ["product_id", "reviewer_id", "rating", "title", "text", "ts", "ip"]
     before = F.col("ingested_at") <= F.lit(mark).cast("timestamp")
-    return M.upsert(r.filter(before), r.filter(~before), "review_id", "ingested_at", cols, patch=True)
+    merged = M.upsert(r.filter(before), r.filter(~before), "review_id", "ingested_at", cols, patch=True)
+    return keep(merged, "upsert_reviews", folder, "reviews")
 
 
 def insert_new_reviews(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
@@ -101,7 +109,7 @@ def merge_flags(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
     f = flag_events(d)
     old = F.col("flagged_at") < F.lit(mark).cast("timestamp")
     merged = M.merge_flag_counts(M.flag_counts(f.filter(old)), M.flag_counts(f.filter(~old)), batch_id="delta")
-    return M.with_flag_status(merged, d)
+    return keep(M.with_flag_status(merged, d), "merge_flags", folder, "flags")
 
 
 def merge_counters(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
@@ -110,7 +118,7 @@ def merge_counters(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
     before = F.col("ingested_at") <= F.lit(mark).cast("timestamp")
     stored = M.hourly_counters(first.filter(before))
     delta = M.hourly_counters(first.filter(~before))
-    return M.merge_counters(stored, delta, batch_id="delta")
+    return keep(M.merge_counters(stored, delta, batch_id="delta"), "merge_counters", folder, "counters")
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +327,8 @@ def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    return V.route_dead_letters(Tables(spark, folder).reviews)
+    """Route every delivery; one pass writes valid rows and dead letters to folders of their own."""
+    return keep(V.route_dead_letters(Tables(spark, folder).reviews), "split_dead_letters", folder, "deliveries", partition_by=["route"])
 
 
 def validate_bundles(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.session import job_store
+
 BATCH = "batch_id"
 NOT_WRITTEN_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -76,6 +78,18 @@ class BatchTables:
         )
 
 
+def keep(rows: DataFrame, job: str, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rows`` to a table in the job's store under the number of a new run, and return them as stored.
+
+    Earlier runs stay as they are, so a table that is being read is never overwritten.
+    """
+    store = BatchTables(rows.sparkSession, job_store(rows.sparkSession, job, folder))
+    run = store.next_batch(table)
+    store.write(rows, table, run, partition_by)
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
+    return store.read(table, schema).where(F.col(BATCH) == run).select(*rows.columns)
+
+
 def latest_version(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest batch (later batches recompute and supersede)."""
     cols = [c for c in df.columns if c not in keys and c != BATCH]

@@ -9,7 +9,9 @@ from collections import Counter
 
 from reviewlens.operators import graph
 from reviewlens.operators import history as H
+from reviewlens.session import job_store
 from reviewlens.sources.messages import review_items, route_items
+from reviewlens.streaming.state import BatchTables, keep, latest_version
 
 DAY = dt.datetime(2024, 5, 1, 12)
 
@@ -89,3 +91,11 @@ def test_items_need_text_ids_and_take_all_date_forms(spark):
     raw = spark.createDataFrame(rows, "topic string, shard int, msg_offset long, payload string, received_at timestamp")
     got = Counter((r["route"], r["error_type"], str(r["ts"])) for r in route_items(review_items(raw)).collect())
     assert got == {("valid", None, "2024-05-01 00:00:00"): 5, ("dead_letter", "missing_field", "None"): 2}
+
+
+def test_kept_tables_add_runs_and_replace_rows(spark, tmp_path):
+    folder = str(tmp_path)  # stands for an input folder no other test uses
+    for n, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2)], []]):
+        assert {tuple(r) for r in keep(spark.createDataFrame(rows, "name string, n int"), "a_job", folder, "totals").collect()} == set(rows), n
+    stored = BatchTables(spark, job_store(spark, "a_job", folder)).read("totals", "name string, n int")
+    assert {tuple(r) for r in latest_version(stored, ["name"]).collect()} == {("a", 1), ("b", 2)}
