@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import shared_path, stored
+from reviewlens.session import shared_path, stored
 
 DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"  # a skippable frame that holds the dictionary
 DICTIONARY_BYTES = 32 << 10
