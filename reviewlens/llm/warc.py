@@ -71,7 +71,7 @@ def write(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20) -> Data
             compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
             name = f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{number:04d}.warc.zst"
             written = count = 0
-            with store.open_output_stream(f"{root}/{name}") as out:
+            with store.open_output_stream(f"{root}/{name}", compression=None) as out:
                 if known:
                     data = known.as_bytes()
                     written += out.write(DICTIONARY_FRAME + len(data).to_bytes(4, "little") + data)
@@ -104,7 +104,7 @@ def frames(stream) -> Iterator[bytes | None]:
     if head[:4] == DICTIONARY_FRAME:
         data = stream.read(int.from_bytes(head[4:], "little"))
         if data[:4] == zstandard.FRAME_HEADER:
-            data = zstandard.ZstdDecompressor().decompress(data)
+            data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
         known, head = zstandard.ZstdCompressionDict(data), b""
     decompressor = zstandard.ZstdDecompressor(dict_data=known)
     rest = head or stream.read(CHUNK)
@@ -172,7 +172,7 @@ def read(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch.column(0).to_pylist()):
             store, name = fs.FileSystem.from_uri(path)
-            with store.open_input_stream(name) as stream:
+            with store.open_input_stream(name, compression=None) as stream:
                 rows, size = [], 0
                 for record in map(parse, frames(stream)):
                     size += len(record.get("payload") or b"")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 
 from reviewlens.llm import packing, sharding, warc
 
@@ -25,6 +26,40 @@ def test_archives_round_trip(spark):
     assert got == want
 
 
+def test_archives_begin_with_their_dictionary(spark):
+    rows = [(n, f"https://a.example/{n}", " ".join(f"word{n * k % 997}" for k in range(200))) for n in range(600)]
+    pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    archives = warc.write(pages, warc.archive_folder(pages)).collect()
+    assert sum(a["records"] for a in archives) == len(rows)
+    for archive in archives:
+        with open(archive["path"].removeprefix("file:"), "rb") as file:
+            data = file.read()
+        assert data[:4] == b"\x5d\x2a\x4d\x18" and len(data) == archive["bytes"]
+
+
+@pytest.mark.parametrize("packed", [None, False, True])
+def test_archives_of_other_writers_are_read(spark, tmp_path, packed):
+    page = {"record_type": "response", "url": "u", "refers_to": None}
+    payloads = [" ".join(f"word{n * k % 997}" for k in range(200)).encode() for n in range(600)]
+    records = [
+        warc.record_bytes(page | {"page_id": n, "payload": p, "payload_bytes": len(p), "payload_digest": hashlib.sha1(p).hexdigest()}, "2024-01-01T00:00:00Z")
+        for n, p in enumerate(payloads)
+    ]
+    known, head = None, b""
+    if packed is not None:
+        known = zstandard.train_dictionary(8192, records)
+        data = known.as_bytes()
+        if packed:
+            stream = zstandard.ZstdCompressor().compressobj()
+            data = stream.compress(data) + stream.flush()
+        head = b"\x5d\x2a\x4d\x18" + len(data).to_bytes(4, "little") + data
+    compressor = zstandard.ZstdCompressor(dict_data=known)
+    path = tmp_path / "other.warc.zst"
+    path.write_bytes(head + b"".join(map(compressor.compress, records)))
+    read = warc.read(spark.createDataFrame([(path.as_uri(),)], "path string")).collect()
+    assert {(r["record_id"], bytes(r["payload"]), r["problem"]) for r in read} == {(f"urn:page:{n}", p, None) for n, p in enumerate(payloads)}
+
+
 @pytest.mark.parametrize("data, problem", [
     (None, "damaged frame"), (b"WARC/1.1\r\nWARC-Type: response\r\n\r\n", "no warc-record-id"), (b"hello", "not a WARC record"),
     (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a:b>\r\nWARC-Date: x\r\nContent-Length: 9\r\n\r\nabc\r\n\r\n", "wrong length"),
