@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import let
 
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7), (0, 1, 2, 5, 9))
-STEP = 3
+# In any 8 to 20 words of which 80 % are equal, one of these fits somewhere on equal words only.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7))
 BROADCAST_BYTES = 16 << 20
 
 
@@ -18,8 +18,10 @@ def words(text: Column) -> Column:
 
 
 def seeds(found: Column, at: Column) -> Column:
-    """One hash per mask of the words that the mask selects, counted from ``at``."""
-    return F.array(*(F.xxhash64(F.lit(n), *(F.get(found, at + o) for o in mask)) for n, mask in enumerate(MASKS)))
+    """One hash per mask of the words that the mask selects, counted from ``at``; null where the words end before."""
+    return F.array(*(
+        F.when(at + max(mask) < F.size(found), F.xxhash64(F.lit(n), *(F.get(found, at + o) for o in mask))) for n, mask in enumerate(MASKS)
+    ))
 
 
 def best_overlap(text: Column, item: Column, shift: Column, span: int) -> Column:
@@ -43,7 +45,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
     ``span`` consecutive words of the item are equal (of all its words if it
     has fewer). Candidates agree in the words that one of several masks selects
     from a short stretch, whatever stands in between, so replaced words do not
-    hide a passage. All places of all texts are looked up.
+    hide a passage. All places of all texts and items are looked up. With the
+    default ``span``, ``share`` and ``least``, no overlap is missed.
 
     Items of under ``least`` words, null and empty texts overlap with nothing.
     Rows of the same key are reported together, also for a null key. The
@@ -51,7 +54,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
     joined by a shuffle beyond that.
     """
     items = benchmark.select(F.col(item_id).alias("_item"), words(F.col(item_text)).alias("_item_words")).where(F.size("_item_words") >= least)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_item_words") - 1 - max(map(max, MASKS)), F.lit(0)), F.lit(STEP))
+    starts = F.sequence(F.lit(0), F.size("_item_words") - 1)
     index = items.select("_item", "_item_words", F.explode(starts).alias("_from")).select(
         "_item", "_from", F.explode(seeds(F.col("_item_words"), F.col("_from"))).alias("_seed")
     )

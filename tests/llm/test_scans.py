@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -39,6 +40,25 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert benchmarks.overlaps(documents, items.limit(0)).count() == 0
 
 
+def test_no_allowed_replacement_hides_a_passage(spark):
+    items, rows = [], []
+    for size, replaced, every in ((8, 1, 1), (10, 2, 1), (12, 2, 1), (15, 3, 5), (20, 4, 23)):
+        words = [f"item{size}x{n}" for n in range(size)]
+        items.append((size, " ".join(words)))
+        for gone in list(combinations(range(size), replaced))[::every]:
+            rows.append((len(rows), size, " ".join(["before", *("other" if n in gone else w for n, w in enumerate(words)), "after"])))
+    docs = spark.createDataFrame(rows, "doc_id long, size long, text string")
+    found = benchmarks.overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(doc_id, size) for doc_id, size, _ in rows}
+
+
+def test_masks_fit_between_any_replaced_words():
+    for size in range(8, 21):
+        places = [{start + o for o in mask} for mask in benchmarks.MASKS for start in range(size - max(mask))]
+        for gone in combinations(range(size), size // 5):
+            assert any(place.isdisjoint(gone) for place in places), (size, gone)
+
+
 def test_languages(spark, documents, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     learn = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
