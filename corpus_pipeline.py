@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize what is left and lay it out in training sequences."""
-    return packing.pack(docs, packing.rank_file())
+    return packing.pack(docs, packing.tokenizer_file())
 
 
 STAGES = [

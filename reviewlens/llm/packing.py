@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import tiktoken
@@ -21,10 +22,19 @@ END_OF_TEXT = 1
 WORD_PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a rank file (a base64 token and its ID per line)."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=WORD_PIECES, mergeable_ranks=merges, special_tokens={})
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in the vocabulary: visible ones for themselves, the others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
+
+
+def encoding(tokenizer: bytes) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer from a ``tokenizers`` JSON file, with its added tokens."""
+    stated, letters = json.loads(tokenizer), byte_letters()
+    added = {token["content"]: token["id"] for token in stated["added_tokens"]}
+    merges = {bytes(letters[c] for c in token): rank for token, rank in stated["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=WORD_PIECES, mergeable_ranks=merges, special_tokens=added)
 
 
 class Packer:
@@ -63,12 +73,13 @@ class Packer:
         return tier, taken
 
 
-def pack(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", tiers: tuple[int, ...] = TIERS,
+def pack(docs: DataFrame, tokenizer: bytes, doc_id: str = "doc_id", text: str = "text", tiers: tuple[int, ...] = TIERS,
          step_tokens: int = STEP_TOKENS) -> DataFrame:
     """Cut all documents into pieces and lay these out in sequences; one row per piece.
 
     A document is its tokens and the end mark 1 (a null or empty text: the mark
-    alone; the names of special tokens are ordinary text). Columns: the ID,
+    alone). Where a text has the name of an added token of the tokenizer, such
+    as ``<|endoftext|>``, it becomes that token. Columns: the ID,
     ``start`` and ``length`` of the piece in its document, ``doc_tokens`` of the
     whole document, ``tokens`` (little-endian unsigned 32-bit IDs),
     ``sequence_id``, ``offset`` there, ``tier`` (the sequence's length) and
@@ -86,7 +97,7 @@ def pack(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "tex
     fields, longest = list(to_arrow_schema(schema)), max(tiers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = partial(encoding(tokenizer).encode, allowed_special="all")
         packer, made, held, number = Packer(tiers), dict.fromkeys(tiers, 0), {}, 0
         base = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
@@ -128,7 +139,7 @@ def pack(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "tex
     return docs.select(doc_id, text).mapInArrow(run, schema)
 
 
-def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """The bytes of a rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> bytes:
+    """The bytes of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()

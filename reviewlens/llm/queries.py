@@ -32,7 +32,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its tokens."""
-    pieces = packing.pack(read_table(spark, folder, "documents"), packing.rank_file())
+    pieces = packing.pack(read_table(spark, folder, "documents"), packing.tokenizer_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "tier", "step_group"
     )

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import zstandard
+from tokenizers import Tokenizer
 
 from reviewlens.llm import packing, sharding, warc
 
@@ -84,8 +85,8 @@ def test_shards_are_even_and_keep_copies_together(spark, documents):
 
 
 def test_every_token_is_packed_once(documents):
-    pieces = packing.pack(documents, packing.rank_file()).collect()
-    encode = packing.encoding(packing.rank_file()).encode_ordinary
+    pieces = packing.pack(documents, packing.tokenizer_file()).collect()
+    encode = packing.encoding(packing.tokenizer_file()).encode_ordinary
     want = sorted((row["doc_id"] or 0, tuple(encode(row["text"] or "") + [1])) for row in documents.collect())
     tokens, sequences = defaultdict(dict), defaultdict(list)
     for p in pieces:
@@ -102,3 +103,16 @@ def test_every_token_is_packed_once(documents):
         assert [o for o, _, _ in parts] == [sum(n for _, n, _ in parts[:i]) for i in range(len(parts))]
         short += sum(n for _, n, _ in parts) < parts[0][2]
     assert short <= documents.rdd.getNumPartitions()
+
+
+def test_tokens_equal_those_of_the_tokenizers_library(spark, small):
+    # Made-up texts with the name of a token in them, as pages about language models have it.
+    texts = ["a  <|endoftext|> b", "<|endoftext|>", "it's<|endoftext|><|endoftext|>\n\n x", "<|endoftext |>", "tab\t\t é 👍🏽 12345 \u00a0 ", " \r\n "]
+    texts += [r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").where("text is not null").select("text").collect()]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.tokenizer_file()).collect()
+    got = defaultdict(list)
+    for piece in sorted(pieces, key=lambda p: p["start"]):
+        got[piece["doc_id"]] += np.frombuffer(piece["tokens"], "<u4").tolist()
+    reference = Tokenizer.from_str(packing.tokenizer_file().decode())
+    assert reference.encode(texts[1], add_special_tokens=False).ids == [50256]
+    assert got == {n: [*reference.encode(text, add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
