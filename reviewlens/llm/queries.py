@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import benchmarks, language, licenses, packing, sharding, simhash, substrings, toxicity, vectors, warc
+from reviewlens.llm import benchmarks, language, licenses, packing, sharding, simhash, substrings, tokens, toxicity, vectors, warc, whitening
 from reviewlens.sources.tables import read_table
 
 FOLDS = 5
@@ -92,3 +92,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "problem"
     )
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return tokens.count_tokens(docs, tokens.model_file()).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
