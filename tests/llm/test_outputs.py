@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from reviewlens.llm import packing, sharding, warc
+from reviewlens.llm import packing, queries, sharding, warc
 
 
 def test_archives_round_trip(spark):
@@ -107,12 +109,54 @@ def test_every_token_is_packed_once(documents):
 
 def test_tokens_equal_those_of_the_tokenizers_library(spark, small):
     # Made-up texts with the name of a token in them, as pages about language models have it.
-    texts = ["a  <|endoftext|> b", "<|endoftext|>", "it's<|endoftext|><|endoftext|>\n\n x", "<|endoftext |>", "tab\t\t é 👍🏽 12345 \u00a0 ", " \r\n "]
+    texts = ["word" + " " * 3_000_000 + "word", "\n" * 5000 + "\x1c" * 5000 + " x", "a" * 200_000, "end" + "\u3000\n" * 2000]
+    texts += ["<|endoftext|>" + "\t" * 1500 + "<|endoftext|>", "a  <|endoftext|> b", "<|endoftext|>", "it's<|endoftext|><|endoftext|>\n\n x", "<|endoftext |>", "tab\t\t é 👍🏽 12345 \u00a0 ", " \r\n "]
     texts += [r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").where("text is not null").select("text").collect()]
     pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.tokenizer_file()).collect()
     got = defaultdict(list)
     for piece in sorted(pieces, key=lambda p: p["start"]):
         got[piece["doc_id"]] += np.frombuffer(piece["tokens"], "<u4").tolist()
     reference = Tokenizer.from_str(packing.tokenizer_file().decode())
-    assert reference.encode(texts[1], add_special_tokens=False).ids == [50256]
+    assert reference.encode(texts[6], add_special_tokens=False).ids == [50256]
     assert got == {n: [*reference.encode(text, add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+
+
+def test_packing_time_grows_with_the_pieces():
+    """Four times the short documents take about four times as long, and all windows are full."""
+
+    def seconds(documents: int) -> float:
+        packer, began, windows = packing.Packer(), time.perf_counter(), []
+        for n in range(documents):
+            packer.add(1 + n * 7919 % 300, n, 0)
+        while packer.tokens:
+            windows.append(packer.window())
+        took = time.perf_counter() - began
+        assert sum(length for _, taken in windows for length, _, _ in taken) == sum(1 + n * 7919 % 300 for n in range(documents))
+        assert sum(sum(length for length, _, _ in taken) < tier for tier, taken in windows) <= 1
+        return took
+
+    seconds(20_000)
+    assert seconds(320_000) < 10 * seconds(80_000)
+
+
+def test_packed_documents(spark, small):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    encode = Tokenizer.from_str(packing.tokenizer_file().decode()).encode
+    found, sequences = defaultdict(list), defaultdict(list)
+    for row in queries.packed_documents(spark, small).collect():
+        found[row["doc_id"]].append((row["start"], row["length"], row["ids_crc32"], row["doc_tokens"]))
+        sequences[row["sequence_id"]].append((row["offset"], row["length"]))
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        ids, at = [*encode(text or "", add_special_tokens=False).ids, 1], 0
+        for start, length, checksum, tokens in sorted(found[doc_id]):
+            assert start == at and tokens == len(ids) and checksum == zlib.crc32(np.array(ids[at : at + length], "<u4").tobytes())
+            at += length
+        assert at == len(ids)
+    for pieces in sequences.values():
+        ends = [0] + [offset + length for offset, length in sorted(pieces)]
+        assert ends[:-1] == [offset for offset, _ in sorted(pieces)] and ends[-1] <= 2048
+
+
+def test_packing_nothing(documents):
+    assert packing.pack(documents.limit(0), packing.tokenizer_file()).count() == 0
