@@ -184,7 +184,8 @@ def read(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     shape = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary, problem string"
-    return archives.select("path").repartition("path").mapInArrow(run, shape)
+    # Paths are too few bytes for Spark to spread them by itself, so their number is stated: one task per archive.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, shape)
 
 
 def with_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 1000) -> DataFrame:

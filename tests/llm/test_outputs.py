@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlens.llm import packing, queries, sharding, warc
@@ -29,6 +30,25 @@ def test_archives_round_trip(spark):
     assert got == want
 
 
+def test_archives_are_read_by_many_tasks(spark):
+    rows = [(n, f"https://a.example/{n}", "text " * 300) for n in range(400)]
+    archives = warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").transform(warc.with_revisits).repartition(6), warc.archive_folder(spark.range(1)))
+    assert archives.count() == 6
+    assert warc.read(archives).groupBy(F.spark_partition_id()).count().count() >= 4
+    assert warc.read(archives.limit(0)).count() == 0
+
+
+def test_archived_pages(spark, small):
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
+    first = {}
+    for page_id, data in pages.items():
+        first[data] = max(page_id, first.get(data, page_id))
+    found = {r["page_id"]: (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in queries.archived_pages(spark, small).collect()}
+    assert found == {
+        n: (len(d), hashlib.sha1(d).hexdigest(), *(("revisit", first[d]) if len(d) >= 1000 and first[d] != n else ("response", None))) for n, d in pages.items()
+    }
+
+
 def test_archives_begin_with_their_dictionary(spark):
     rows = [(n, f"https://a.example/{n}", " ".join(f"word{n * k % 997}" for k in range(200))) for n in range(600)]
     pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))

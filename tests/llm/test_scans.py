@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.llm import benchmarks, language, licenses, toxicity
+from reviewlens.llm import benchmarks, language, licenses, queries, toxicity
 
 
 def test_every_rule_needs_its_keyword():
@@ -35,7 +36,7 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     items = spark.createDataFrame([(1, " ".join(words)), (2, None), (3, "too short")], "item_id long, text string")
     rows = [(1, "before it " + " ".join(words) + " after"), (2, " ".join(changed)), (3, " ".join(words[:5])), (4, None), (5, " ".join(words[::-1]))]
     found = benchmarks.overlaps(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
-    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(1, 1, 2), (2, 1, 0)}
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(1, 1, 2), (2, 1, 1)}  # the second text's first word was replaced
     assert benchmarks.overlaps(documents, items).count() == 0
     assert benchmarks.overlaps(documents, items.limit(0)).count() == 0
 
@@ -52,6 +53,48 @@ def test_no_allowed_replacement_hides_a_passage(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(doc_id, size) for doc_id, size, _ in rows}
 
 
+def compared(text, item, span=20, share=0.8):
+    """Share and first word of the best match of two word lists, by laying them over each other at every shift."""
+    size, found = min(span, len(item)), []
+    for shift in range(-len(item), len(text)):
+        same = [0 <= i + shift < len(text) and text[i + shift] == word for i, word in enumerate(item)]
+        counts = [sum(same[i : i + size]) for i in range(len(item) - size + 1)]
+        if max(counts) >= share * size:
+            start = next(i for i, n in enumerate(counts) if n >= share * size)
+            found.append((max(counts) / size, -(shift + same.index(True, start))))
+    return max(found, default=None)
+
+
+def test_overlaps_equal_a_comparison_of_all_places(spark, monkeypatch):
+    chance = random.Random(8)
+    items = [[chance.choice("abcdefghijklmnop") + str(n % 3) for _ in range(chance.randint(8, 60))] for n in range(25)]
+    texts = []
+    for n in range(200):
+        item = chance.choice(items)
+        start = chance.randrange(len(item))
+        passage = [word if chance.random() > 0.08 * (n % 4) else "other" for word in item[start : start + 40]]
+        before, after = ([chance.choice("abcdefgh") + "0" for _ in range(chance.randint(0, 30))] for _ in range(2))
+        texts.append(before + passage * chance.randint(1, 2) + after)
+    docs = spark.createDataFrame([(n, " ".join(t), 1, 2) for n, t in enumerate(texts)], "doc_id long, text string, _words int, share int")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string")
+    best = {(i, j): found for i, text in enumerate(texts) for j, item in enumerate(items) if (found := compared(text, item))}
+    want = {(*pair, -back, share) for pair, (share, back) in best.items()}
+    assert len(want) > 60
+    for bits in (27, 16):
+        monkeypatch.setattr(benchmarks, "MOST_FILTER_BITS", bits)
+        assert {tuple(row) for row in benchmarks.overlaps(docs, benchmark).collect()} == want
+
+
+def test_leaks_of_the_benchmark(spark, small):
+    clean = lambda text: re.sub(r"[^\w]+|_", " ", (text or "").lower()).split()
+    docs = {r["doc_id"]: clean(r["text"]) for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    items = {r["item_id"]: clean(r["text"]) for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()}
+    found = {(r["doc_id"], r["item_id"]): r["first_word"] for r in queries.benchmark_leaks(spark, small).collect()}
+    whole = {(d, i) for d, text in docs.items() for i, item in items.items() if len(item) >= 8 and " ".join(item) in " ".join(text)}
+    assert whole <= found.keys()
+    assert all(docs[d][at] in items[i] for (d, i), at in found.items())
+
+
 def test_masks_fit_between_any_replaced_words():
     for size in range(8, 21):
         places = [{start + o for o in mask} for mask in benchmarks.MASKS for start in range(size - max(mask))]
