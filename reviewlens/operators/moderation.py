@@ -2,14 +2,14 @@
 
 Merges are written so that replaying the same input changes nothing: either
 the operation is idempotent by construction (last-write-wins, first-write-wins)
-or the caller passes the batch ID and already-applied batches are skipped.
+or values add up in a ``KeyedTable``, which merges every batch once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import norm_product, wtrim
@@ -52,18 +52,9 @@ def flag_counts(flags: DataFrame) -> DataFrame:
     )
 
 
-def merge_flag_counts(stored: DataFrame, delta: DataFrame, batch_id: str | None = None, applied: Iterable[str] = ()) -> DataFrame:
-    """Additive merge of folded flags; a batch already applied is skipped."""
-    if batch_id is not None and batch_id in set(applied):
-        return stored
-    a, b = stored.alias("a"), delta.alias("b")
-    j = a.join(b, ["review_id", "category"], "full_outer")
-    return j.select(
-        "review_id", "category",
-        F.least("a.first_flagged_at", "b.first_flagged_at").alias("first_flagged_at"),
-        F.greatest("a.last_flagged_at", "b.last_flagged_at").alias("last_flagged_at"),
-        (F.coalesce("a.score", F.lit(0)) + F.coalesce("b.score", F.lit(0))).alias("score"),
-    )
+def flag_folds() -> dict[str, Column]:
+    """How stored and new flags of one review and category add up."""
+    return {"first_flagged_at": F.min("first_flagged_at"), "last_flagged_at": F.max("last_flagged_at"), "score": F.sum("score")}
 
 
 def closed_status(decisions: DataFrame) -> DataFrame:
@@ -87,19 +78,10 @@ def hourly_counters(reviews: DataFrame) -> DataFrame:
     )
 
 
-def merge_counters(stored: DataFrame, delta: DataFrame, batch_id: str | None = None, applied: Iterable[str] = ()) -> DataFrame:
-    """Add counters, union ID sets and advance last-seen times; a batch already applied is skipped."""
-    if batch_id is not None and batch_id in set(applied):
-        return stored
-    a, b = stored.alias("a"), delta.alias("b")
-    j = a.join(b, ["product_id", "window_start"], "full_outer")
-    empty = F.array().cast("array<string>")
-    return j.select(
-        "product_id", "window_start",
-        (F.coalesce("a.review_count", F.lit(0)) + F.coalesce("b.review_count", F.lit(0))).alias("review_count"),
-        F.array_sort(F.array_union(F.coalesce("a.review_ids", empty), F.coalesce("b.review_ids", empty))).alias("review_ids"),
-        F.greatest("a.last_ts", "b.last_ts").alias("last_ts"),
-    )
+def counter_folds() -> dict[str, Column]:
+    """How stored and new counters of one product and hour add up."""
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("review_ids"))))
+    return {"review_count": F.sum("review_count"), "review_ids": ids, "last_ts": F.max("last_ts")}
 
 
 def decision_validity(decisions: DataFrame, reviews: DataFrame) -> DataFrame:

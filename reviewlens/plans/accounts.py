@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import accounts as A
 from reviewlens.operators.prep import current_reviews, flag_events
 from reviewlens.plans import AS_OF
+from reviewlens.session import job_store
+from reviewlens.sources.keyed import KeyedTable, latest
 from reviewlens.sources.tables import Tables
 
 
@@ -99,7 +102,16 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return A.rating_distribution(current_reviews(t.reviews, ["product_id", "rating"]))
 
 
-def shared_origin_flags(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """IP addresses and devices with five or more reviews in the last day (one flag per origin)."""
+def shared_origin_flags(spark: SparkSession, folder: str, as_of=AS_OF, rule: str = "shared_origin") -> DataFrame:
+    """IP addresses and devices with five or more reviews in the last day.
+
+    Each is one flag in the stored table of flags by kind, value and rule, where
+    a later run updates it. Returns the flags that hold at ``as_of``.
+    """
     t = Tables(spark, folder)
-    return A.shared_origin(current_reviews(t.reviews, ["ip", "device_id", "ts"]), as_of)
+    found = A.shared_origin(current_reviews(t.reviews, ["ip", "device_id", "ts"]), as_of)
+    at = F.lit(as_of).cast("timestamp")
+    columns = [name for name in found.columns if name not in ("key_kind", "key_value")]
+    table = KeyedTable(spark, job_store(spark, "shared_origin_flags", folder), ["key_kind", "key_value", "rule"], latest(*columns, "flagged_at"))
+    table.merge(found.withColumn("rule", F.lit(rule)).withColumn("flagged_at", at))
+    return table.read().where((F.col("flagged_at") == at) & (F.col("rule") == rule)).select(*found.columns)

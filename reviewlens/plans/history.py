@@ -19,6 +19,7 @@ from reviewlens.operators.prep import current_reviews
 from reviewlens.plans.behavior import velocity_rules
 from reviewlens.plans.tables import flagged_candidates, scored_flags
 from reviewlens.session import job_store, stored
+from reviewlens.sources.keyed import KeyedTable, latest
 from reviewlens.sources.messages import review_items, route_items
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.jobs import ABUSE_CATEGORIES, audit_events, dead_letters, judge
@@ -105,10 +106,14 @@ def rule_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_moderation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The managers' daily report. It is kept in the job's store as ``report``, where a day's latest row counts."""
+    """The managers' daily report. It is kept in the job's store, where another run replaces the rows of its days."""
     t = Tables(spark, folder)
     scores = R.risk_score(scored_flags(t), t.rules)
-    return keep(H.daily_report(t.reviews, t.decisions, scores), "daily_moderation_report", folder, "report")
+    report = H.daily_report(t.reviews, t.decisions, scores)
+    columns = [name for name in report.columns if name != "report_date"]
+    table = KeyedTable(spark, job_store(spark, "daily_moderation_report", folder), ["report_date"], latest(*columns))
+    table.merge(report)
+    return table.read()
 
 
 def reprocess_archive(spark: SparkSession, folder: str) -> DataFrame:

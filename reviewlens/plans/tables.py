@@ -27,6 +27,8 @@ from reviewlens.operators import windows as W
 from reviewlens.operators.prep import current_reviews, flag_events, latest_status
 from reviewlens.plans import AS_OF
 from reviewlens.plans.behavior import velocity_rules
+from reviewlens.session import job_store
+from reviewlens.sources.keyed import KeyedTable
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.state import keep
 
@@ -105,20 +107,25 @@ def insert_new_reviews(spark: SparkSession, folder: str, mark=MARK) -> DataFrame
 
 
 def merge_flags(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
+    """Flags per review and category. Those before ``mark`` and those since are two batches, each merged once into the stored table."""
     d = Tables(spark, folder).decisions
-    f = flag_events(d)
+    flags = flag_events(d)
     old = F.col("flagged_at") < F.lit(mark).cast("timestamp")
-    merged = M.merge_flag_counts(M.flag_counts(f.filter(old)), M.flag_counts(f.filter(~old)), batch_id="delta")
-    return keep(M.with_flag_status(merged, d), "merge_flags", folder, "flags")
+    table = KeyedTable(spark, job_store(spark, "merge_flags", f"{folder} {mark}"), ["review_id", "category"], M.flag_folds())
+    table.merge(M.flag_counts(flags.filter(old)), f"before {mark}")
+    table.merge(M.flag_counts(flags.filter(~old)), f"from {mark}")
+    return M.with_flag_status(table.read(), d)
 
 
 def merge_counters(spark: SparkSession, folder: str, mark=MARK) -> DataFrame:
+    """Hourly counters per product. Reviews landed up to ``mark`` and those since are two batches, each merged once into the stored table."""
     r = Tables(spark, folder).reviews.select("review_id", "product_id", "ts", "ingested_at")
     first = r.groupBy("review_id").agg(F.min_by(F.struct("product_id", "ts", "ingested_at"), F.col("ingested_at")).alias("_r")).select("review_id", "_r.*")
     before = F.col("ingested_at") <= F.lit(mark).cast("timestamp")
-    stored = M.hourly_counters(first.filter(before))
-    delta = M.hourly_counters(first.filter(~before))
-    return keep(M.merge_counters(stored, delta, batch_id="delta"), "merge_counters", folder, "counters")
+    table = KeyedTable(spark, job_store(spark, "merge_counters", f"{folder} {mark}"), ["product_id", "window_start"], M.counter_folds())
+    table.merge(M.hourly_counters(first.filter(before)), f"up to {mark}")
+    table.merge(M.hourly_counters(first.filter(~before)), f"after {mark}")
+    return table.read()
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
