@@ -112,8 +112,3 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         return q
     return writer.trigger(processingTime=interval or "1 minute").start()
 
-
-def batch_bounds(df: DataFrame, col: str = "ts") -> tuple:
-    """(min, max) of a column of this micro-batch: one tiny aggregate row on the driver."""
-    r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return r["lo"], r["hi"]
