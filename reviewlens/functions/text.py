@@ -91,18 +91,24 @@ def substring_hits(c: Column, terms: Iterable[str]) -> Column:
     return let(c, lambda text: F.filter(term_list(terms), lambda t: text.contains(t)))
 
 
-def term_counts(c: Column, terms: Iterable[str], whole_words: bool = True) -> Column:
+# What must stand around a term, by the way of matching it.
+AROUND = {"word": (NOT_AFTER_WORD, NOT_BEFORE_WORD), "substring": ("", ""), "padded": ("(?<![^ ])", "(?![^ ])"), "regex": ("", "")}
+
+
+def term_counts(c: Column, terms: Iterable[str], mode: str = "word") -> Column:
     """array<struct<term, n>>: the terms that occur in ``c`` and how often, in the given order.
 
-    A pattern is tried only for terms that the text contains.
+    ``mode``: as whole words, as any ``substring``, ``padded`` by spaces (or the
+    text's ends) on both sides, or as a ``regex``. Except for regular
+    expressions, a pattern is tried only for terms that the text contains.
     """
+    before, after = AROUND[mode]
 
     def quoted(t: Column) -> Column:
-        literal = F.regexp_replace(t, SPECIAL_RE, r"\\$1")
-        return F.concat(F.lit(NOT_AFTER_WORD), literal, F.lit(NOT_BEFORE_WORD)) if whole_words else literal
+        return t if mode == "regex" else F.concat(F.lit(before), F.regexp_replace(t, SPECIAL_RE, r"\\$1"), F.lit(after))
 
     def counts(text: Column) -> Column:
-        found = F.filter(term_list(terms), lambda t: text.contains(t))
+        found = term_list(terms) if mode == "regex" else F.filter(term_list(terms), lambda t: text.contains(t))
         counted = F.transform(found, lambda t: F.struct(t.alias("term"), F.regexp_count(text, quoted(t)).alias("n")))
         return F.filter(counted, lambda h: h["n"] > 0)
 

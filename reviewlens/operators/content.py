@@ -119,8 +119,8 @@ def lexicon_term_hits(df: DataFrame, table: Sequence[dict]) -> DataFrame:
     return x.select("review_id", "h.term", "h.category", "h.severity", "h.weight", "content_score")
 
 
-def contact_spam(df: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    """First hit among spam phrases, a URL, a messenger handle with a phone number, an e-mail address."""
+def contact_hit(phrases: Sequence[str]) -> tuple[Column, Column]:
+    """Kind and text of the first hit among spam phrases, a URL, a messenger handle with a phone number, an e-mail address."""
     low = F.lower(text_or_empty("text"))
     phrase = F.get(substring_hits(low, sorted(set(phrases))), F.lit(0))
     url = F.regexp_extract(low, r"(?U)https?://\S+", 0)
@@ -130,6 +130,12 @@ def contact_spam(df: DataFrame, phrases: Sequence[str]) -> DataFrame:
         F.when(phrase.isNotNull(), "phrase").when(url != "", "url").when(messenger != "", "messenger").when(email != "", "email")
     )
     hit = F.when(phrase.isNotNull(), phrase).when(url != "", url).when(messenger != "", messenger).when(email != "", email)
+    return kind, hit
+
+
+def contact_spam(df: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """Reviews with spam phrases or ways of contact, and the first hit."""
+    kind, hit = contact_hit(phrases)
     return df.select("review_id", kind.alias("hit_kind"), hit.alias("hit")).filter(F.col("hit_kind").isNotNull())
 
 
@@ -152,8 +158,8 @@ def external_links(df: DataFrame, spam_above: int = 2) -> DataFrame:
     return out.filter(F.col("link_count") > 0)
 
 
-def low_entropy(df: DataFrame, bits: float = 3.0) -> DataFrame:
-    """Shannon entropy of the lower-cased characters; low below ``bits``."""
+def character_entropy() -> Column:
+    """Shannon entropy of the text's lower-cased characters."""
     chars = F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit("(?s)."), 0)
 
     def entropy(cs: Column) -> Column:
@@ -161,10 +167,15 @@ def low_entropy(df: DataFrame, bits: float = 3.0) -> DataFrame:
         ent = F.aggregate(A.item_runs(cs), F.lit(0.0), lambda acc, r: acc - (r["n"] / total) * F.log2(r["n"] / total))
         return F.when(total > 0, ent).otherwise(F.lit(0.0))
 
-    return df.select("review_id", A.let(chars, entropy).alias("entropy")).withColumn("is_low", F.col("entropy") < bits)
+    return A.let(chars, entropy)
 
 
-def style_anomalies(df: DataFrame) -> DataFrame:
+def low_entropy(df: DataFrame, bits: float = 3.0) -> DataFrame:
+    """Shannon entropy of the lower-cased characters; low below ``bits``."""
+    return df.select("review_id", character_entropy().alias("entropy")).withColumn("is_low", F.col("entropy") < bits)
+
+
+def style_flags() -> Column:
     """Writing-style flags: length, shouting, punctuation runs, exclamations, character runs, stop words only."""
     t = text_or_empty("text")
     toks = tokens("text")
@@ -184,8 +195,12 @@ def style_anomalies(df: DataFrame) -> DataFrame:
         (length < 15, "tiny_text"),
         ((nt >= 1) & (nt <= 4) & F.forall(toks, lambda x: F.array_contains(stop, x)), "only_stop_words"),
     ]
-    arr = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in flags]))
-    return df.select("review_id", arr.alias("flags")).filter(F.size("flags") > 0)
+    return F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in flags]))
+
+
+def style_anomalies(df: DataFrame) -> DataFrame:
+    """Reviews of unusual writing style, with their flags."""
+    return df.select("review_id", style_flags().alias("flags")).filter(F.size("flags") > 0)
 
 
 def sentiment_counts(toks: Column, positive: Sequence[str], negative: Sequence[str]) -> tuple[Column, Column]:
@@ -211,8 +226,8 @@ def extreme_sentiment(df: DataFrame, positive: Sequence[str], negative: Sequence
     return x.filter(F.col("confidence") >= cut)
 
 
-def rating_text_mismatch(df: DataFrame) -> DataFrame:
-    """Text too thin for its rating, or a title with no text and an extreme rating."""
+def mismatch() -> tuple[Column, Column]:
+    """Reasons and points for text too thin for its rating, or a title with no text and an extreme rating."""
     nw = F.size(words("text"))
     r = F.col("rating")
     title_ok = F.coalesce(blank_to_null("title").isNotNull(), F.lit(False))
@@ -223,7 +238,13 @@ def rating_text_mismatch(df: DataFrame) -> DataFrame:
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n, _ in rules]))
     points = sum((F.when(F.coalesce(c, F.lit(False)), p).otherwise(0) for c, _, p in rules), F.lit(0))
-    return df.select("review_id", reasons.alias("reasons"), points.cast("int").alias("points")).filter(F.col("points") > 0)
+    return reasons, points.cast("int")
+
+
+def rating_text_mismatch(df: DataFrame) -> DataFrame:
+    """Reviews whose text does not fit their rating, with reasons and points."""
+    reasons, points = mismatch()
+    return df.select("review_id", reasons.alias("reasons"), points.alias("points")).filter(F.col("points") > 0)
 
 
 def _any_whole_word(low: Column, terms: Sequence[str]) -> Column:
@@ -255,9 +276,13 @@ def keyword_stuffing(df: DataFrame, terms: Sequence[str], hits: int = 5, density
     x = df.select("review_id", term_counts(F.lower(text_or_empty("text")), sorted(set(terms))).alias("_f"), F.size(words("text")).alias("total_words"))
     x = x.select("review_id", total_count(F.col("_f")).cast("int").alias("keyword_count"), "total_words", F.transform("_f", lambda h: h["term"]).alias("found_terms"))
     x = x.withColumn("density", F.col("keyword_count") / F.col("total_words"))
+    return x.filter(stuffed(F.col("keyword_count"), F.col("total_words"), hits, density)).select("review_id", "keyword_count", "total_words", "density", "found_terms")
+
+
+def stuffed(count: Column, total: Column, hits: int, density: float) -> Column:
+    """Whether ``count`` keywords among ``total`` words are too many, compared without rounding."""
     num, den = _ratio(density)
-    fired = (F.col("total_words") > 0) & ((F.col("keyword_count") >= hits) | (F.col("keyword_count") * den >= F.col("total_words") * num))
-    return x.filter(fired).select("review_id", "keyword_count", "total_words", "density", "found_terms")
+    return (total > 0) & ((count >= hits) | (count * den >= total * num))
 
 
 def _ratio(x: float) -> tuple[int, int]:
@@ -267,16 +292,27 @@ def _ratio(x: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
-def repeated_words(df: DataFrame, n: int = 3, skip: Sequence[str] = ("the", "and")) -> DataFrame:
+def repeated_word(n: int = 3, skip: Sequence[str] = ("the", "and")) -> Column:
     """The first content word (longer than 2, not skipped) occurring at least n times."""
     skip_arr = F.array(*[F.lit(w) for w in skip])
     cand = F.filter(tokens("text"), lambda t: (F.length(t) > 2) & ~F.array_contains(skip_arr, t))
-    best = A.first_repeated(A.item_runs(cand), n)
-    x = df.select("review_id", best.alias("_b")).filter(F.col("_b").isNotNull())
+    return A.first_repeated(A.item_runs(cand), n)
+
+
+def repeated_words(df: DataFrame, n: int = 3, skip: Sequence[str] = ("the", "and")) -> DataFrame:
+    """Reviews that repeat a content word at least n times, with the first such word."""
+    x = df.select("review_id", repeated_word(n, skip).alias("_b")).filter(F.col("_b").isNotNull())
     conf = F.least(F.lit(1.0), (F.col("_b.n") - n + 1) / F.lit(5.0))
     return x.select("review_id", F.col("_b.v").alias("word"), F.col("_b.n").cast("int").alias("word_count"), conf.alias("confidence"))
 
 
+def repeated_phrase(lo: int = 3, n: int = 2) -> Column:
+    """The first phrase of ``lo`` words that starts at n or more places."""
+    clean = F.regexp_replace(F.lower(text_or_empty("text")), ASCII_PUNCT_RE, "")
+    split = F.filter(F.split(clean, r"(?U)\s+"), lambda p: p != "")
+    return A.first_repeated(A.item_runs(A.ngrams(split, lo)), n)
+
+
 def repeated_phrases(df: DataFrame, lo: int = 3, hi: int = 5, n: int = 2, score: float = 0.25) -> DataFrame:
     """The shortest repeated phrase of lo..hi words, earliest first start; its number of starts.
 
@@ -285,10 +321,7 @@ def repeated_phrases(df: DataFrame, lo: int = 3, hi: int = 5, n: int = 2, score:
     positions, so a phrase of ``lo`` words repeats as well and, being
     shorter, wins. ``hi`` therefore never changes the result (for hi >= lo).
     """
-    clean = F.regexp_replace(F.lower(text_or_empty("text")), ASCII_PUNCT_RE, "")
-    split = F.filter(F.split(clean, r"(?U)\s+"), lambda p: p != "")
-    found = A.first_repeated(A.item_runs(A.ngrams(split, lo)), n)
-    x = df.select("review_id", found.alias("_b")).filter(F.col("_b").isNotNull())
+    x = df.select("review_id", repeated_phrase(lo, n).alias("_b")).filter(F.col("_b").isNotNull())
     return x.select(
         "review_id", F.col("_b.v").alias("phrase"), F.lit(lo).cast("int").alias("phrase_words"),
         F.col("_b.n").cast("int").alias("occurrences"), F.lit(score).alias("score"),

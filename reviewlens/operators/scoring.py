@@ -1,10 +1,10 @@
 """Rule evaluation and scoring.
 
 A rule table row names a detector type and its parameters. ``rule_flags``
-turns every enabled rule of a known type into (review_id, rule_id) rows by
-calling that detector; unknown types are skipped with a warning. There is no
-parser of our own: each rule becomes ordinary DataFrame operations, and the
-flags of all rules are combined with ``unionByName``.
+turns every enabled rule of a known type into (review_id, rule_id) rows;
+unknown types are skipped with a warning. Rules about single reviews become
+conditions of one projection; velocity rules share their windows; the others
+call their detector.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.arrays import let
 from reviewlens.functions.lexicon import active_terms
-from reviewlens.functions.text import blank_to_null, norm_product, sha256_hex, term_counts, text_or_empty, wtrim
+from reviewlens.functions.text import blank_to_null, norm_product, sha256_hex, term_counts, text_or_empty, tokens, words, wtrim
 from reviewlens.functions.time import MICROS_PER_HOUR, age_days, duration_micros, micros, ts_lit
 from reviewlens.operators import accounts as A
 from reviewlens.operators import content as C
@@ -51,66 +52,89 @@ class RuleContext:
         return self._terms[k]
 
 
-def _ids(df: DataFrame) -> DataFrame:
-    """The review IDs a detector emitted; duplicates are removed once, after all rules are combined."""
-    return df.select("review_id")
-
-
-def _keyword_rule(ctx: RuleContext, p: dict) -> DataFrame:
-    terms = ctx.terms([p["category"]] if p.get("category") else None)
-    mode, require, n = p.get("mode", "substring"), p.get("require", "any"), int(p.get("n", 1))
-    if mode not in ("word", "substring"):
-        raise ValueError(f"unknown keyword mode {mode!r}; use 'word' or 'substring'")
-    found = F.concat(*(term_counts(F.lower(text_or_empty(c)), terms, mode == "word") for c in p.get("cols", ["text"])))
-    x = ctx.reviews.select("review_id", found.alias("_f"))
-    distinct = F.size(F.array_distinct(F.transform("_f", lambda h: h["term"])))
-    conditions = {"any": distinct >= 1, "all": distinct == max(len(terms), 1), "distinct": distinct >= n, "count": C.total_count(F.col("_f")) >= n}
-    return x.filter(conditions[require]).select("review_id")
-
-
-def _rule_detectors() -> dict[str, Callable[[RuleContext, dict], DataFrame]]:
-    def lex(ctx, cats):
-        return ctx.terms(cats)
-
-    return {
-        "match_keywords": _keyword_rule,
-        "contact_spam": lambda ctx, p: _ids(C.contact_spam(ctx.reviews, lex(ctx, ["spam"]))),
-        "external_links": lambda ctx, p: _link_rule(ctx, p),
-        "low_entropy": lambda ctx, p: _ids(C.low_entropy(ctx.reviews, float(p.get("bits", 3.0))).filter("is_low")),
-        "keyword_density": lambda ctx, p: _ids(
-            C.keyword_stuffing(ctx.reviews, lex(ctx, ["spam"]), int(p.get("hits", 5)), float(p.get("density", 0.15)))
-        ),
-        "repeated_words": lambda ctx, p: _ids(C.repeated_words(ctx.reviews, int(p.get("n", 3)))),
-        "repeated_phrases": lambda ctx, p: _ids(C.repeated_phrases(ctx.reviews, int(p.get("lo", 3)), int(p.get("hi", 5)), int(p.get("n", 2)))),
-        "style_anomalies": lambda ctx, p: _ids(C.style_anomalies(ctx.reviews)),
-        "rating_text_mismatch": lambda ctx, p: _ids(C.rating_text_mismatch(ctx.reviews)),
-        "extreme_sentiment": lambda ctx, p: _ids(
-            C.extreme_sentiment(ctx.reviews, lex(ctx, ["positive"]), lex(ctx, ["negative"]), float(p.get("cut", 0.7)))
-        ),
-        "trailing_velocity": lambda ctx, p: _ids(W.trailing_velocity(ctx.reviews, [{
-            "rule_id": "_", "key": p["key"], "window_us": duration_micros(str(p["window"])), "op": p.get("op", ">"),
-            "n": int(p["n"]), "others": bool(p.get("others", False)),
-        }])),
-        "burst_members": lambda ctx, p: _ids(W.burst_members(ctx.reviews, float(p.get("hours", 2)), int(p.get("n", 10)))),
-        "shared_origin": lambda ctx, p: _shared_origin_reviews(ctx, p),
-        "new_account_volume": lambda ctx, p: _new_account_reviews(ctx, p),
-        "exact_duplicates": lambda ctx, p: _ids(J.exact_duplicates(
-            ctx.reviews, p.get("normalize", "trim_lower"), p.get("scope", "different_reviewer"), int(p.get("min_size", 2)),
-            int(p.get("min_length", 0)), ctx.as_of if p.get("hours") else None, float(p["hours"]) if p.get("hours") else None,
-        )),
-        "match_blocklist": lambda ctx, p: _ids(J.blocklist_matches(ctx.reviews, ctx.blocklist)),
-        "conditions": lambda ctx, p: _ids(apply_conditions(
-            ctx.reviews, ctx.reviewers, ctx.products, [{"rule_id": "_", "name": "_", "severity": "LOW", "params": p}]
-        )),
-    }
-
-
-def _link_rule(ctx: RuleContext, p: dict) -> DataFrame:
-    """Reviews with at least ``min_links`` links (only http(s) ones when ``scheme_only``)."""
+KEYWORD_MODES = ("word", "substring", "padded", "regex")
+
+
+def _keywords(ctx: RuleContext, p: dict) -> Column:
+    """Terms of the rule itself or of the lexicon: any, all, ``n`` distinct ones or ``n`` occurrences, in one or more columns."""
+    mode, require, n, exact = p.get("mode", "substring"), p.get("require", "any"), int(p.get("n", 1)), bool(p.get("match_case"))
+    if mode not in KEYWORD_MODES:
+        raise ValueError(f"unknown keyword mode {mode!r}; use one of {', '.join(KEYWORD_MODES)}")
+    terms = p["terms"] if "terms" in p else ctx.terms([p["category"]] if p.get("category") else None)
+    if not exact:
+        terms = [f"(?iu){term}" if mode == "regex" else term.lower() for term in terms]
+    terms = list(dict.fromkeys(terms))
+    as_is = exact or mode == "regex"
+    found = F.concat(*(term_counts(text_or_empty(c) if as_is else F.lower(text_or_empty(c)), terms, mode) for c in p.get("cols", ["text"])))
+
+    def enough(found: Column) -> Column:
+        distinct = F.size(F.array_distinct(F.transform(found, lambda h: h["term"])))
+        return {"any": distinct >= 1, "all": distinct == max(len(terms), 1), "distinct": distinct >= n, "count": C.total_count(found) >= n}[require]
+
+    return let(found, enough)
+
+
+def _stuffed(ctx: RuleContext, p: dict) -> Column:
+    count = C.total_count(term_counts(F.lower(text_or_empty("text")), ctx.terms(["spam"])))
+    return let(F.struct(count.alias("n"), F.size(words("text")).alias("total")), lambda x: C.stuffed(x["n"], x["total"], int(p.get("hits", 5)), float(p.get("density", 0.15))))
+
+
+def _linked(ctx: RuleContext, p: dict) -> Column:
+    """At least ``min_links`` links (only http(s) ones when ``scheme_only``)."""
     links = C.link_list(F.col("text"))
     if p.get("scheme_only"):
         links = F.filter(links, lambda s: F.lower(s).rlike("^https?://"))
-    return ctx.reviews.filter(F.size(links) >= int(p.get("min_links", 1))).select("review_id")
+    return F.size(links) >= int(p.get("min_links", 1))
+
+
+def _extreme(ctx: RuleContext, p: dict) -> Column:
+    counts = C.sentiment_counts(tokens("text"), C.single_tokens(ctx.terms(["positive"])), C.single_tokens(ctx.terms(["negative"])))
+    share = lambda c: F.when(c["p"] + c["n"] > 0, F.abs((c["p"] - c["n"]) / (c["p"] + c["n"])))
+    return let(F.struct(counts[0].alias("p"), counts[1].alias("n")), share) >= float(p.get("cut", 0.7))
+
+
+# Rules that look at one review at a time, as conditions over its columns. They are all evaluated in one scan.
+CONDITIONS: dict[str, Callable[[RuleContext, dict], Column]] = {
+    "match_keywords": _keywords,
+    "contact_spam": lambda ctx, p: C.contact_hit(ctx.terms(["spam"]))[0].isNotNull(),
+    "external_links": _linked,
+    "low_entropy": lambda ctx, p: C.character_entropy() < float(p.get("bits", 3.0)),
+    "keyword_density": _stuffed,
+    "repeated_words": lambda ctx, p: C.repeated_word(int(p.get("n", 3))).isNotNull(),
+    "repeated_phrases": lambda ctx, p: C.repeated_phrase(int(p.get("lo", 3)), int(p.get("n", 2))).isNotNull(),
+    "style_anomalies": lambda ctx, p: F.size(C.style_flags()) > 0,
+    "rating_text_mismatch": lambda ctx, p: C.mismatch()[1] > 0,
+    "extreme_sentiment": _extreme,
+}
+
+
+def _velocity(ctx: RuleContext, rules: list[dict]) -> DataFrame:
+    limits = [
+        {"rule_id": r["rule_id"], "key": p["key"], "window_us": duration_micros(str(p["window"])), "op": p.get("op", ">"), "n": int(p["n"]),
+         "others": bool(p.get("others", False))} for r in rules for p in [r["params"]]
+    ]
+    return W.trailing_velocity(ctx.reviews, limits)
+
+
+def _matched_conditions(ctx: RuleContext, rules: list[dict]) -> DataFrame:
+    found = apply_conditions(ctx.reviews, ctx.reviewers, ctx.products, [{**r, "name": r["rule_id"]} for r in rules])
+    return found.select("review_id", F.explode("matched_rules").alias("rule_id"))
+
+
+# Rule types whose rules share their work: from all rules of the type to (review_id, rule_id).
+SHARED: dict[str, Callable[[RuleContext, list[dict]], DataFrame]] = {"trailing_velocity": _velocity, "conditions": _matched_conditions}
+
+# The other types: from the parameters of one rule to rows with a review_id.
+DETECTORS: dict[str, Callable[[RuleContext, dict], DataFrame]] = {
+    "burst_members": lambda ctx, p: W.burst_members(ctx.reviews, float(p.get("hours", 2)), int(p.get("n", 10))),
+    "shared_origin": lambda ctx, p: _shared_origin_reviews(ctx, p),
+    "new_account_volume": lambda ctx, p: _new_account_reviews(ctx, p),
+    "exact_duplicates": lambda ctx, p: J.exact_duplicates(
+        ctx.reviews, p.get("normalize", "trim_lower"), p.get("scope", "different_reviewer"), int(p.get("min_size", 2)),
+        int(p.get("min_length", 0)), ctx.as_of if p.get("hours") else None, float(p["hours"]) if p.get("hours") else None,
+    ),
+    "match_blocklist": lambda ctx, p: J.blocklist_matches(ctx.reviews, ctx.blocklist),
+}
 
 
 def _shared_origin_reviews(ctx: RuleContext, p: dict) -> DataFrame:
@@ -144,25 +168,35 @@ def enabled_rules(rules: DataFrame, rule_ids: Sequence[str] | None = None) -> li
     return out
 
 
+def _callers_hit(result: Column, rule_id: Column, name: Column) -> Column:
+    return let(result, lambda hit: F.when(hit["triggered"], F.struct(rule_id, F.coalesce(hit["reason"], name).alias("reason"))))
+
+
 def rule_hits(ctx: RuleContext, rules: DataFrame, rule_ids: Sequence[str] | None = None) -> DataFrame:
     """(review_id, rule_id, reason) for every enabled rule of a built-in or caller-supplied type.
 
     The reason is the rule's name, unless a caller's function gives one. Rules
-    of other types are skipped with a warning.
+    of other types are skipped with a warning. All rules that look at one review
+    at a time share one scan of the reviews.
     """
-    detectors = _rule_detectors()
-    parts = []
+    local, shared, parts = [], {}, []
     for rule in enabled_rules(rules, rule_ids):
-        kind, name = rule["rule_type"], F.lit(rule["name"])
+        kind, rule_id, name = rule["rule_type"], F.lit(rule["rule_id"]).alias("rule_id"), F.lit(rule["name"])
         if kind in ctx.custom:
-            hits = ctx.reviews.select("review_id", ctx.custom[kind](rule["params"]).alias("_r")).filter("_r.triggered")
-            reason = F.coalesce("_r.reason", name)
-        elif kind in detectors:
-            hits, reason = detectors[kind](ctx, rule["params"]), name
+            local.append(_callers_hit(ctx.custom[kind](rule["params"]), rule_id, name))
+        elif kind in CONDITIONS:
+            local.append(F.when(CONDITIONS[kind](ctx, rule["params"]), F.struct(rule_id, name.alias("reason"))))
+        elif kind in SHARED:
+            shared.setdefault(kind, []).append(rule)
+        elif kind in DETECTORS:
+            parts.append(DETECTORS[kind](ctx, rule["params"]).select("review_id", rule_id, name.alias("reason")))
         else:
             log.warning("skipping rule %s: no detector for type %r", rule["rule_id"], kind)
-            continue
-        parts.append(hits.select("review_id", F.lit(rule["rule_id"]).alias("rule_id"), reason.alias("reason")))
+    if local:
+        parts.append(ctx.reviews.select("review_id", F.inline(F.array_compact(F.array(*local)))))
+    for kind, group in shared.items():
+        name = F.create_map(*(F.lit(part) for rule in group for part in (rule["rule_id"], rule["name"])))
+        parts.append(SHARED[kind](ctx, group).select("review_id", "rule_id", name[F.col("rule_id")].alias("reason")))
     if not parts:
         return ctx.reviews.sparkSession.createDataFrame([], "review_id string, rule_id string, reason string")
     return reduce(DataFrame.unionByName, parts).distinct()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from reviewlens.operators import scoring as R
 from reviewlens.operators import windows as W
 from reviewlens.operators.prep import current_reviews
 from reviewlens.plans.behavior import velocity_rules
-from reviewlens.plans.tables import flagged_candidates, scored_flags
+from reviewlens.plans.tables import flagged_candidates, reviewed, scored_flags
 from reviewlens.session import job_store, stored
 from reviewlens.sources.keyed import KeyedTable, latest
 from reviewlens.sources.messages import review_items, route_items
@@ -58,7 +57,7 @@ def page_review_history(spark: SparkSession, folder: str, position: int = 20, si
 def answer_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's standard searches over the flagged reviews, numbered from 1."""
     t = Tables(spark, folder)
-    cur = current_reviews(t.reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = reviewed(t)
     flags = stored(scored_flags(t, cur), "rule-flags")
     names = flags.join(F.broadcast(t.rules.select("rule_id", "name")), "rule_id").groupBy("review_id").agg(F.array_sort(F.collect_set("name")).alias("rules"))
     candidates = flagged_candidates(t, cur, R.risk_score(flags, t.rules).select("review_id", "risk_score")).join(names, "review_id", "left").select(
@@ -80,7 +79,7 @@ def answer_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_flags(t: Tables) -> DataFrame:
     """(review_id, rule_id) of the scored rules and of the detectors that only inform analysts."""
-    cur = current_reviews(t.reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = reviewed(t)
     detected = {
         "RL006": C.external_links(cur).where("is_link_spam"),
         "RL007": C.low_entropy(cur).where("is_low"),

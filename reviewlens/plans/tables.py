@@ -5,7 +5,6 @@ Also the moderation, reporting and scoring jobs built on those joins.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from reviewlens.operators import windows as W
 from reviewlens.operators.prep import current_reviews, flag_events, latest_status
 from reviewlens.plans import AS_OF
 from reviewlens.plans.behavior import velocity_rules
-from reviewlens.session import job_store
+from reviewlens.session import job_store, stored
 from reviewlens.sources.keyed import KeyedTable
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.state import keep
@@ -143,9 +142,17 @@ def build_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- scoring ----------------------------------------------------------------
 
+RULE_COLUMNS = ("product_id", "reviewer_id", "rating", "title", "text", "ts", "ip", "device_id")
+
+
+def reviewed(t: Tables) -> DataFrame:
+    """The current reviews with the columns that rules read, as a stored table: each rule then reads only its own columns."""
+    return stored(_cur(t, *RULE_COLUMNS), "current-reviews")
+
+
 def rule_context(t: Tables, as_of=AS_OF, cur: DataFrame | None = None) -> R.RuleContext:
-    """Detector inputs; the current reviews feed every rule, so they are computed once and persisted."""
-    cur = cur if cur is not None else _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
+    """Detector inputs. The current reviews feed every rule, so they are computed and stored once."""
+    cur = cur if cur is not None else reviewed(t)
     return R.RuleContext(reviews=cur, lexicon=t.lexicon, reviewers=t.reviewers, products=t.products, blocklist=t.blocklist, as_of=as_of)
 
 
@@ -160,7 +167,7 @@ def risk_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    cur = _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = reviewed(t)
     return R.collect_verdicts(cur, scored_flags(t, cur), t.rules)
 
 
@@ -263,7 +270,7 @@ def _scores(t: Tables, cur: DataFrame) -> DataFrame:
 
 def page_flagged(spark: SparkSession, folder: str, number: int = 3, size: int = 50) -> DataFrame:
     t = Tables(spark, folder)
-    s = _scores(t, _cur(t).persist(StorageLevel.MEMORY_AND_DISK))
+    s = _scores(t, reviewed(t))
     out = Q.page(s, [F.col("risk_score").desc(), F.col("review_id")], number, size)
     return out.select("review_id", "risk_score", "position", "total_rows", "total_pages")
 
@@ -271,7 +278,7 @@ def page_flagged(spark: SparkSession, folder: str, number: int = 3, size: int =
 def page_after_cursor(spark: SparkSession, folder: str, above: int = 20, cursor_row: int = 20, size: int = 20) -> DataFrame:
     """Rows after the cursor; the cursor (the 20th row) is read once on the driver, as a client would hold it."""
     t = Tables(spark, folder)
-    s = _scores(t, _cur(t).persist(StorageLevel.MEMORY_AND_DISK)).filter(F.col("risk_score") > above).persist(StorageLevel.MEMORY_AND_DISK)
+    s = stored(_scores(t, reviewed(t)).filter(F.col("risk_score") > above), "risk-scores")
     head = s.orderBy(F.col("risk_score").desc(), F.col("review_id")).offset(cursor_row - 1).limit(1).collect()
     if not head:
         return s.limit(0).withColumn("position", F.lit(0).cast("long"))
@@ -300,14 +307,14 @@ def flagged_candidates(t: Tables, cur: DataFrame, scores: DataFrame) -> DataFram
 
 def search_flagged(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    cur = _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = reviewed(t)
     cand = flagged_candidates(t, cur, _scores(t, cur))
     return Q.search_flagged(cand, ("flagged", "needs_investigation"), (25, 100), ("2024-04-01", "2024-04-30"), "refund")
 
 
 def moderation_queue(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     t = Tables(spark, folder)
-    cur = _cur(t).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = reviewed(t)
     flags, status, scores = _open_flag_state(t, cur)
     fl = flags.groupBy("review_id").agg(F.max("flagged_at").alias("_flag_ts"))
     reps = V.validate_reports(t.reports).filter("is_valid")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from decimal import Decimal
@@ -166,4 +167,64 @@ def test_caller_rules_run_next_to_built_in_ones(spark, sf0001):
 def test_unknown_keyword_mode_is_an_error(spark):
     ctx = scoring.RuleContext(reviews=spark.createDataFrame([("R1", "text")], "review_id string, text string"), lexicon=None, _terms={None: ["text"]})
     with pytest.raises(ValueError, match="keyword mode"):
-        scoring._keyword_rule(ctx, {"mode": "fuzzy"})
+        scoring.CONDITIONS["match_keywords"](ctx, {"mode": "fuzzy"})
+
+
+# Made-up reviews, with one that fires and one that does not for each row-local rule.
+TALKS = [
+    ("R1", "Contact me: WhatsApp 1234567890 or a@b.com now please my friend of old", None, 3),
+    ("R2", "See https://a.example/x and http://b.example and HTTPS://c.example for more of it all", None, 3),
+    ("R3", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", None, 3),
+    ("R4", "Free gift here, a free gift there, free gift anywhere, such a free thing", None, 3),
+    ("R5", "Great, lovely and great again; lovely, lovely item that we use in our own kitchen", None, 5),
+    ("R6", None, "Bad", 1),
+    ("R7", "It came on a Tuesday and has worked well enough in our garden ever since then", "Title", 3),
+]
+
+
+@pytest.mark.parametrize("kind, params, fired", [
+    ("match_keywords", {"terms": ["Gift", "GREAT"]}, {"R4", "R5"}),
+    ("match_keywords", {"terms": ["Great"], "match_case": True, "n": 2, "require": "count"}, set()),
+    ("match_keywords", {"terms": ["Great"], "match_case": True}, {"R5"}),
+    ("match_keywords", {"terms": ["arden"], "mode": "word"}, set()),
+    ("match_keywords", {"terms": ["free gift"], "mode": "padded", "require": "count", "n": 3}, {"R4"}),
+    ("match_keywords", {"terms": ["gift"], "mode": "padded", "require": "count", "n": 3}, {"R4"}),
+    ("match_keywords", {"terms": ["here"], "mode": "padded"}, set()),
+    ("match_keywords", {"terms": [r"\bTUES\w+", r"x{9}"], "mode": "regex"}, {"R7"}),
+    ("match_keywords", {"terms": [r"\bTUES\w+"], "mode": "regex", "match_case": True}, set()),
+    ("match_keywords", {"terms": ["free", "gift"], "require": "all"}, {"R4"}),
+    ("match_keywords", {"terms": ["bad"], "cols": ["text", "title"]}, {"R6"}),
+    ("contact_spam", {}, {"R1", "R2", "R4"}),
+    ("external_links", {"min_links": 3, "scheme_only": True}, {"R2"}),
+    ("low_entropy", {"bits": 1.0}, {"R3", "R6"}),
+    ("keyword_density", {"hits": 3}, {"R4"}),
+    ("repeated_words", {"n": 3}, {"R2", "R4", "R5"}),
+    ("repeated_phrases", {"lo": 2, "n": 3}, {"R4"}),
+    ("style_anomalies", {}, {"R3", "R6"}),
+    ("rating_text_mismatch", {}, {"R6"}),
+    ("extreme_sentiment", {}, {"R5"}),
+])
+def test_rules_about_single_reviews(spark, kind, params, fired):
+    reviews = spark.createDataFrame(TALKS, "review_id string, text string, title string, rating int")
+    ctx = scoring.RuleContext(reviews=reviews, lexicon=None, _terms={("spam",): ["free gift"], ("positive",): ["great", "lovely"], ("negative",): ["bad"]})
+    rules = spark.createDataFrame([("X1", "a rule", kind, json.dumps(params), True)], "rule_id string, name string, rule_type string, params string, enabled boolean")
+    hits = scoring.rule_hits(ctx, rules).collect()
+    assert {row["review_id"] for row in hits} == fired and {tuple(row)[1:] for row in hits} <= {("X1", "a rule")}
+
+
+def test_every_rule_equals_its_own_detector(spark, parts):
+    """The rules of the table, evaluated together, against one job per detector."""
+    folder, rules, _, sets = parts
+    got = {}
+    for row in tables.apply_rules(spark, folder).collect():
+        got.setdefault(row["rule_id"], set()).add(row["review_id"])
+    velocity = {}
+    for row in behavior.trailing_velocity(spark, folder).collect():
+        velocity.setdefault(row["rule_id"], set()).add(row["review_id"])
+    more = {
+        "RL007": {r["review_id"] for r in content.low_entropy_text(spark, folder).where("is_low").collect()},
+        "RL010": _ids(spark, content.style_anomalies, folder), "RL011": _ids(spark, content.rating_text_mismatch, folder),
+        "RL021": _ids(spark, tables.blocklist_matches, folder),
+    }
+    for rule_id, want in {**sets, **velocity, **more}.items():
+        assert got.get(rule_id, set()) == want, rule_id
