@@ -106,12 +106,11 @@ def shared_origin_flags(spark: SparkSession, folder: str, as_of=AS_OF, rule: str
     """IP addresses and devices with five or more reviews in the last day.
 
     Each is one flag in the stored table of flags by kind, value and rule, where
-    a later run updates it. Returns the flags that hold at ``as_of``.
+    a later run updates it. Returns the flags of this run.
     """
     t = Tables(spark, folder)
     found = A.shared_origin(current_reviews(t.reviews, ["ip", "device_id", "ts"]), as_of)
-    at = F.lit(as_of).cast("timestamp")
     columns = [name for name in found.columns if name not in ("key_kind", "key_value")]
     table = KeyedTable(spark, job_store(spark, "shared_origin_flags", folder), ["key_kind", "key_value", "rule"], latest(*columns, "flagged_at"))
-    table.merge(found.withColumn("rule", F.lit(rule)).withColumn("flagged_at", at))
-    return table.read().where((F.col("flagged_at") == at) & (F.col("rule") == rule)).select(*found.columns)
+    table.merge(found.withColumn("rule", F.lit(rule)).withColumn("flagged_at", F.lit(as_of).cast("timestamp")))
+    return table.newest().select(*found.columns)

@@ -112,7 +112,7 @@ def daily_moderation_report(spark: SparkSession, folder: str) -> DataFrame:
     columns = [name for name in report.columns if name != "report_date"]
     table = KeyedTable(spark, job_store(spark, "daily_moderation_report", folder), ["report_date"], latest(*columns))
     table.merge(report)
-    return table.read()
+    return table.newest()
 
 
 def reprocess_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,11 @@ class KeyedTable:
         """One row per key. Fails before the first merge."""
         return self._folded(self.state()).drop("written")
 
+    def newest(self) -> DataFrame:
+        """The rows that the last merge wrote or changed."""
+        state = self.state()
+        return self._folded(state).where(F.col("written") == state.number).drop("written")
+
     def _folded(self, state: State) -> DataFrame:
         rows = self.spark.read.parquet(*(f"{self.root}/rows-{number % SLOTS}" for number in state.live))
         return rows.groupBy(*self.keys).agg(*(fold.alias(name) for name, fold in self.folds.items()), F.max("written").alias("written"))

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 from collections import Counter
 
+from reviewlens.operators import refresh
 from reviewlens.operators import graph
 from reviewlens.operators import history as H
 from reviewlens.session import job_store
@@ -99,3 +100,14 @@ def test_kept_tables_add_runs_and_replace_rows(spark, tmp_path):
         assert {tuple(r) for r in keep(spark.createDataFrame(rows, "name string, n int"), "a_job", folder, "totals").collect()} == set(rows), n
     stored = BatchTables(spark, job_store(spark, "a_job", folder)).read("totals", "name string, n int")
     assert {tuple(r) for r in latest_version(stored, ["name"]).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_accounts_back_after_a_silence(spark):
+    """Made-up accounts: one returns with five reviews, one a moment too early, one with too few."""
+    at = lambda days, hours=0, micros=0: dt.datetime(2024, 3, 1) + dt.timedelta(days=days, hours=hours, microseconds=micros)
+    rows = [("A", "p", at(0), "1.1.1.1", "")] + [("A", f"P{n % 3} ", at(31, 6 * n), "1.1.1.1" if n else "2.2.2.2", "d") for n in range(6)]
+    rows += [("B", "p", at(0), "x", None)] + [("B", "p", at(30, n), "y", None) for n in range(5)]
+    rows += [("C", "p", at(0), "x", None)] + [("C", "p", at(40, n), "y", None) for n in range(4)] + [("D", "p", dt.datetime(1970, 1, 1, 5), "x", None)]
+    rows += [("E", "p", at(0), "x", None)] + [("E", "p", at(30, n, 1), "y", None) for n in range(5)]
+    found = refresh.hijacked_accounts(spark.createDataFrame(rows, "reviewer_id string, product_id string, ts timestamp, ip string, device_id string"))
+    assert {tuple(row) for row in found.collect()} == {("A", at(31), at(0), 5, 3, 1, 1), ("E", at(30, 0, 1), at(0), 5, 1, 1, 0)}

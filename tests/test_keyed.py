@@ -49,6 +49,8 @@ def test_an_unfinished_merge_leaves_the_table_as_it_was(spark, totals, tmp_path)
     assert rows(totals) == [("a", 1, "x")]
     totals.merge(batch(spark, ("a", 2, "y")), "second")
     assert rows(totals) == [("a", 3, "y")]
+    totals.merge(batch(spark, ("b", 1, "z")), "third")
+    assert [tuple(row) for row in totals.newest().collect()] == [("b", 1, "z")]
 
 
 @pytest.mark.parametrize("job", [

@@ -7,7 +7,7 @@ import os
 import pytest
 from compare import assert_same, duck
 
-from reviewlens.plans import accounts, history, history_sql, ingest, table_sql, tables
+from reviewlens.plans import accounts, history, history_sql, ingest, refresh, table_sql, tables
 
 CASES = [
     (tables.exact_duplicate_groups, table_sql.EXACT_DUPLICATE_GROUPS_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (ingest.lake_backfill, table_sql.LAKE_BACKFILL_SQL),
     (history.account_rings, history_sql.ACCOUNT_RINGS_SQL),
     (history.shared_origin_devices, history_sql.SHARED_ORIGIN_DEVICES_SQL),
+    (refresh.reviewer_metrics, refresh.REVIEWER_METRICS_SQL),
+    (refresh.refresh_product_ratings, refresh.REFRESH_PRODUCT_RATINGS_SQL),
+    (refresh.hijacked_accounts, refresh.HIJACKED_ACCOUNTS_SQL),
     (history.page_review_history, history_sql.PAGE_REVIEW_HISTORY_SQL),
 ]
 
