@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import let
+from reviewlens.session import stored
 
 # In any 8 to 20 words of which 80 % are equal, one of these fits somewhere on equal words only.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7))
@@ -48,7 +49,7 @@ def overlap(text: Column, item: Column, shift: Column, span: int, share: float)
     ``first_word`` is the first equal word in the text of the first stretch that
     reaches ``share``; null if none does.
     """
-    same = F.transform(item, lambda word, i: F.coalesce(F.get(text, i + shift) == word, F.lit(False)).cast("int"))
+    same = let(text, lambda text: F.transform(item, lambda word, i: F.coalesce(F.get(text, i + shift) == word, F.lit(False)).cast("int")))
 
     def judged(flags: Column) -> Column:
         size = F.least(F.size(flags), F.lit(span))
@@ -88,14 +89,15 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
         items.select("_item", "_item_words", starts("_item_words").alias("_from"))
         .select("_item", "_from", F.explode(seeds(F.col("_item_words"), F.col("_from"))).alias("_seed")).where("_seed is not null")
     )
-    texts = docs.select(F.col(key).alias("_key"), words(F.col(text)).alias("_words"))
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     places = (
-        texts.select("_key", "_words", starts("_words").alias("_at"))
+        texts.select("_key", words(F.col("_text")).alias("_words")).select("_key", "_words", starts("_words").alias("_at"))
         .select("_key", "_at", F.explode(seeds(F.col("_words"), F.col("_at"))).alias("_seed"))
         .where(seed_filter(index))
     )
-    hits = places.join(index, "_seed").select("_key", "_item", (F.col("_at") - F.col("_from")).alias("_shift")).distinct()
-    laid = hits.withColumnRenamed("_key", "_hit").join(items, "_item").join(texts, F.col("_hit").eqNullSafe(F.col("_key")))
+    hits = places.join(index, "_seed").select(F.col("_key").alias("_hit"), "_item", (F.col("_at") - F.col("_from")).alias("_shift")).distinct()
+    # Stored, so that Spark knows their size: while hits are few, they are sent to the texts and no text is shuffled.
+    laid = texts.join(stored(hits, "benchmark-hits"), F.col("_key").eqNullSafe(F.col("_hit"))).join(items, "_item").withColumn("_words", words(F.col("_text")))
     judged = laid.select("_key", "_item", overlap(F.col("_words"), F.col("_item_words"), F.col("_shift"), span, share).alias("found"))
     order = F.struct("found.share", (-F.col("found.first_word")).alias("back"))
     best = judged.where(F.col("found.share") >= share).groupBy("_key", "_item").agg(F.max(order).alias("best"))
