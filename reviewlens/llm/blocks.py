@@ -67,3 +67,11 @@ def grouped(batches: list[pa.RecordBatch], key: str) -> tuple[pa.Table, np.ndarr
     keys = table.column(key).to_numpy()
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return table, np.r_[starts, len(keys)]
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -117,4 +117,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=schema.names)
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_has_letter", has_letter).mapInArrow(run, schema)
+    plain = [f"c{n}" for n in range(len(docs.columns) + 1)]  # any column may have any name
+    return docs.select("*", has_letter).toDF(*plain).mapInArrow(run, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import let
+from reviewlens.llm.blocks import unused
 
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,13 +90,14 @@ def scan(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -
         return standing(F.flatten(F.transform(tried, lambda r: places(clean, r))))
 
     none = F.array().cast("array<struct<rank:int,section:string,confidence:double,label:string,first_word:bigint,end_word:bigint>>")
-    found = let(F.struct(F.col("_clean").alias("clean"), F.col("_present").alias("present")), lambda s: matches(s["clean"], s["present"]))
+    clean, words, present = (unused(docs, name) for name in ("clean", "words", "present"))
+    found = let(F.struct(F.col(clean).alias("clean"), F.col(present).alias("present")), lambda s: matches(s["clean"], s["present"]))
     return (
         docs.drop("n_words", "licenses")
-        .withColumn("_clean", cleaned(F.col(text)))
-        .withColumn("_words", F.split("_clean", " "))
-        .withColumn("n_words", F.when(F.col("_clean") == "", 0).otherwise(F.size("_words")).cast("long"))
-        .withColumn("_present", F.array_intersect("_words", keywords))
-        .withColumn("licenses", F.when(F.size("_present") > 0, found).otherwise(none))
-        .drop("_clean", "_words", "_present")
+        .withColumn(clean, cleaned(F.col(text)))
+        .withColumn(words, F.split(clean, " "))
+        .withColumn("n_words", F.when(F.col(clean) == "", 0).otherwise(F.size(words)).cast("long"))
+        .withColumn(present, F.array_intersect(words, keywords))
+        .withColumn("licenses", F.when(F.size(present) > 0, found).otherwise(none))
+        .drop(clean, words, present)
     )

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.blocks import deal, whole_groups
+from reviewlens.llm.blocks import deal, unused, whole_groups
 from reviewlens.llm.components import connected_components, local_components
 from reviewlens.session import stored
 
@@ -151,6 +151,7 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with one row of each group of near duplicates, that of the smallest ID (null IDs last)."""
     groups = near_duplicates(docs, doc_id, text, **options)
     order = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), "row_key")
-    stays = groups.groupBy("component").agg(F.min(order)["row_key"].alias("_row_key"))
-    kept = docs.withColumn("_row_key", row_key(doc_id, text)).join(stays.select("_row_key"), "_row_key", "left_semi")
-    return kept.dropDuplicates(["_row_key"]).drop("_row_key")
+    key = unused(docs, "row_key")
+    stays = groups.groupBy("component").agg(F.min(order)["row_key"].alias(key))
+    kept = docs.withColumn(key, row_key(doc_id, text)).join(stays.select(key), key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)

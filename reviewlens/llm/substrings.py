@@ -119,7 +119,7 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``n_words`` or ``n_removed`` are replaced.
     """
     half = (window + 1) // 2
-    rest = [F.col(c) for c in docs.columns if c not in (text, "n_words", "n_removed")]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_words", "n_removed")]
     docs = docs.select(
         F.struct(*rest).alias("rest"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key")
     )
