@@ -285,6 +285,32 @@ def stuffed(count: Column, total: Column, hits: int, density: float) -> Column:
     return (total > 0) & ((count >= hits) | (count * den >= total * num))
 
 
+def keyword_share(terms: Sequence[str], preset: str = "substring") -> Column:
+    """Whether spam terms make up too much of the text, by one of the usual limits.
+
+    ``substring``: hits anywhere above 5 % of the words; ``word``: whole-word
+    hits of at least 30 %; ``single``: one term alone above 5 % of the words
+    that are no stop words; ``named``: spam terms and words of ``product_name``
+    together above 30 %, in texts of 50 words and more.
+    """
+    low, terms = F.lower(text_or_empty("text")), sorted(set(terms))
+    total = F.size(words("text"))
+    if preset == "single":
+        stop = F.array(*[F.lit(w) for w in STOP_WORDS])
+        total = F.size(F.filter(tokens("text"), lambda t: ~F.array_contains(stop, t)))
+        most = F.coalesce(F.array_max(F.transform(term_counts(low, terms), lambda h: h["n"])), F.lit(0))
+        return (total > 0) & (most * 20 > total)
+    count = total_count(term_counts(low, terms, "substring" if preset == "substring" else "word"))
+    if preset == "substring":
+        return (total > 0) & (count * 20 > total)
+    if preset == "word":
+        return (total > 0) & (count * 10 >= total * 3)
+    if preset == "named":
+        named = A.let(tokens("product_name"), lambda name: F.size(F.filter(tokens("text"), lambda t: F.array_contains(name, t))))
+        return (total >= 50) & ((count + named) * 10 > total * 3)
+    raise ValueError(f"unknown keyword share {preset!r}")
+
+
 def _ratio(x: float) -> tuple[int, int]:
     from fractions import Fraction
 

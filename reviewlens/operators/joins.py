@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import blank_to_null, norm_product, text_or_empty, wtrim
+from reviewlens.functions.text import blank_to_null, norm_product, sha256_hex, text_or_empty, wtrim
 from reviewlens.functions.time import age_days, ts_lit
 from reviewlens.operators.accounts import as_of_reviews, blocklist_entries, in_last
 from reviewlens.operators.content import link_list
@@ -160,8 +160,8 @@ def exact_duplicates(reviews: DataFrame, key: str = "trim_lower", scope: str = "
     match; with ``as_of`` and ``hours`` only reviews with ts in
     [as_of - hours, as_of] take part. The defaults flag a text written again
     by a different reviewer. Groups are counted with a partial aggregation on
-    the key, so a text copied many times still pre-aggregates before the
-    shuffle.
+    the key's SHA-256, so no text is shuffled, and one copied many times is
+    summed up before the shuffle.
     """
     r = reviews.withColumn("_key", duplicate_key(key)).filter(F.col("_key").isNotNull() & (F.col("_key") != ""))
     if min_length:
@@ -169,6 +169,7 @@ def exact_duplicates(reviews: DataFrame, key: str = "trim_lower", scope: str = "
     if as_of is not None and hours is not None:
         end = ts_lit(as_of)
         r = r.filter((F.col("ts") <= end) & (F.col("ts") >= end - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS")))
+    r = r.withColumn("_key", sha256_hex(F.col("_key")))
     order = F.struct(F.col("ts").isNull().alias("nul"), F.col("ts"), F.col("review_id"))
     groups = r.groupBy("_key").agg(
         F.count(F.lit(1)).alias("group_size"),

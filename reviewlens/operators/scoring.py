@@ -75,6 +75,9 @@ def _keywords(ctx: RuleContext, p: dict) -> Column:
 
 
 def _stuffed(ctx: RuleContext, p: dict) -> Column:
+    """Spam terms above the rule's limits, or above one of the usual ones that ``share`` names."""
+    if "share" in p:
+        return C.keyword_share(ctx.terms(["spam"]), p["share"])
     count = C.total_count(term_counts(F.lower(text_or_empty("text")), ctx.terms(["spam"])))
     return let(F.struct(count.alias("n"), F.size(words("text")).alias("total")), lambda x: C.stuffed(x["n"], x["total"], int(p.get("hits", 5)), float(p.get("density", 0.15))))
 

@@ -342,28 +342,39 @@ def hourly_buckets(reviews: DataFrame) -> DataFrame:
     )
 
 
-def volume_zscore(reviews: DataFrame, baseline_days: int = 7, min_points: int = 2, cut: float = 3.0) -> DataFrame:
-    """Product hours whose count is more than ``cut`` population deviations above the prior week's hours.
-
-    Hour buckets are few per product (at most one per hour), so the baseline
-    frame runs per product. Moments are integers; the test is exact:
-    (k x - S)^2 > cut^2 (k Q - S^2) with k x > S.
+def volume_zscore(reviews: DataFrame, baseline_days: float = 7, min_points: int = 2, cut: float = 3.0, bucket_minutes: int = 60,
+                  with_current: bool = False, sample: bool = False, min_count: int = 0) -> DataFrame:
+    """Buckets of a product whose count is more than ``cut`` deviations above its mean over the last ``baseline_days``.
+
+    The defaults compare each hour with the week before it. Other usual tests:
+    ``baseline_days=1, min_points=24`` wants all 24 hours before to have
+    reviews; ``baseline_days=1, min_points=5, bucket_minutes=15,
+    with_current=True, sample=True, min_count=10`` compares quarters of an hour,
+    the current one included, by the sample deviation.
+
+    Buckets are few per product, so the baseline frame runs per product. Moments
+    are integers and the test is exact: (k x - S)^2 > cut^2 (k Q - S^2) with
+    k x > S, and for the sample deviation both sides times (k - 1) and k.
     """
-    b = hourly_buckets(reviews).select("product_id", "window_start", "review_count")
-    w = Window.partitionBy("product_id").orderBy(micros("window_start")).rangeBetween(-baseline_days * MICROS_PER_DAY, -1)
+    size = bucket_minutes * MICROS_PER_MINUTE
+    start = F.timestamp_micros(floor_div(micros("ts"), size) * size)
+    b = _valid_ts(reviews).groupBy(norm_product("product_id").alias("product_id"), start.alias("window_start")).agg(F.count("*").alias("review_count"))
+    frame = (int(-baseline_days * MICROS_PER_DAY), 0 if with_current else -1)
+    w = Window.partitionBy("product_id").orderBy(micros("window_start")).rangeBetween(*frame)
     x = (
         b.withColumn("_k", F.count(F.lit(1)).over(w))
         .withColumn("_s", F.sum("review_count").over(w))
         .withColumn("_q", F.sum(F.col("review_count") * F.col("review_count")).over(w))
-        .filter(F.col("_k") >= min_points)
+        .filter((F.col("_k") >= min_points) & (F.col("review_count") >= min_count))
     )
     k, s, q, xv = F.col("_k"), F.col("_s"), F.col("_q"), F.col("review_count")
     var_num = k * q - s * s  # k^2 * population variance
     dev = k * xv - s
     cut2 = int(round(cut * cut)) if float(cut * cut).is_integer() else cut * cut
-    spike = F.when(var_num > 0, (dev > 0) & (dev * dev > F.lit(cut2) * var_num)).otherwise(dev > 0)
+    above = dev * dev * (k - 1) > F.lit(cut2) * var_num * k if sample else dev * dev > F.lit(cut2) * var_num
+    spike = F.when(var_num > 0, (dev > 0) & above).otherwise(dev > 0)
     mean = s.cast("double") / k.cast("double")
-    sd = F.sqrt(var_num.cast("double")) / k.cast("double")
+    sd = F.sqrt(var_num / (k * (k - 1))) if sample else F.sqrt(var_num.cast("double")) / k.cast("double")
     z = F.when(var_num > 0, (xv - mean) / sd).otherwise(F.lit(10.0))
     return x.filter(spike).select("product_id", "window_start", "review_count", mean.alias("baseline_mean"), sd.alias("baseline_sd"), z.alias("z"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.functions.text import norm_product
+from reviewlens.functions.text import norm_product, sha256_hex
 from reviewlens.functions.time import age_days, ts_lit
 from reviewlens.operators.prep import current_reviews
 from reviewlens.plans import AS_OF
@@ -52,7 +52,7 @@ def scan_verdicts(reviews: DataFrame, reviewers: DataFrame, products: DataFrame,
     fresh_hits = fresh.groupBy("product_id").count().filter(F.col("count") >= product_reviews).select("product_id")
     new_product = fresh.join(fresh_hits, "product_id", "left_semi").select("review_id", F.lit(True).alias("_np"))
 
-    texts = x.filter(F.col("text").isNotNull() & (F.col("text") != ""))
+    texts = x.filter(F.col("text").isNotNull() & (F.col("text") != "")).select("review_id", "product_id", sha256_hex(F.col("text")).alias("text"))
     shared = texts.groupBy("text").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("product_id").alias("_p")).filter(
         (F.col("_n") >= 2) & (F.col("_p") >= 2)
     ).select("text")
