@@ -113,13 +113,14 @@ h AS (SELECT product_id, date_trunc('hour', ts) AS window_start, count(*) AS n F
 
 VOLUME_ZSCORE_SQL = f"""
 WITH {HOURS}, s AS (
-  SELECT a.product_id, a.window_start, a.n AS review_count, count(b.n) AS k, avg(b.n) AS m, stddev_pop(b.n) AS sd
+  SELECT a.product_id, a.window_start, a.n AS review_count, count(b.n) AS k, avg(b.n) AS m, stddev_pop(b.n) AS sd,
+         count(b.n) * a.n - sum(b.n) AS above, count(b.n) * sum(b.n * b.n) - sum(b.n) * sum(b.n) AS spread  -- whole numbers, so the limit is exact
   FROM h a JOIN h b ON a.product_id = b.product_id AND b.window_start >= a.window_start - INTERVAL 7 DAY AND b.window_start < a.window_start
   GROUP BY 1, 2, 3
 )
 SELECT product_id, window_start, review_count, m AS baseline_mean, sd AS baseline_sd,
-       CASE WHEN sd > 0 THEN (review_count - m) / sd ELSE 10.0 END AS z
-FROM s WHERE k >= 2 AND ((sd > 0 AND (review_count - m) / sd > 3) OR (sd = 0 AND review_count > m))
+       CASE WHEN spread > 0 THEN (review_count - m) / sd ELSE 10.0 END AS z
+FROM s WHERE k >= 2 AND above > 0 AND (spread = 0 OR above * above > 9 * spread)
 """
 
 ROLLING_VELOCITY_SQL = f"""
