@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -43,17 +44,13 @@ class KeyedTable:
         self.spark, self.root, self.keys, self.folds = spark, root.rstrip("/"), list(keys), dict(folds)
 
     def state(self) -> State:
-        states = []
-        for turn in range(STATES):
-            try:
-                row = self.spark.read.parquet(f"{self.root}/state-{turn}").first()
-            except AnalysisException as error:
-                if error.getCondition() not in NOT_WRITTEN_YET:
-                    raise
-                continue
-            if row is not None:
-                states.append(State(row["number"], tuple(row["live"]), tuple(row["applied"])))
-        return max(states, default=State())
+        try:
+            row = self.spark.read.parquet(f"{self.root}/state").orderBy(F.desc("number")).first()
+        except AnalysisException as error:
+            if error.getCondition() not in NOT_WRITTEN_YET:
+                raise
+            row = None
+        return State() if row is None else State(row["number"], tuple(row["live"]), tuple(row["applied"]))
 
     def merge(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Merge ``rows`` (keys and folded columns), unless a batch of that name was merged before.
@@ -92,8 +89,12 @@ class KeyedTable:
         number = state.number + 1
         rows.write.mode("overwrite").parquet(f"{self.root}/rows-{number % SLOTS}")
         new = State(number, (*live, number), applied)
-        version = self.spark.createDataFrame([new], "number long, live array<long>, applied array<string>")
-        version.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/state-{number % STATES}")
+        lists = (F.from_json(F.lit(json.dumps(value)), f"array<{kind}>") for value, kind in ((new.live, "long"), (applied, "string")))
+        version = self.spark.range(1).select(F.lit(number).cast("long").alias("number"), *(c.alias(n) for c, n in zip(lists, ("live", "applied"))))
+        # The last few versions are kept: if a write fails half-way, the one before it still stands.
+        version.withColumn("turn", F.lit(number % STATES)).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "turn"
+        ).parquet(f"{self.root}/state")
         return new
 
 

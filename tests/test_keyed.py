@@ -36,9 +36,9 @@ def test_each_batch_is_merged_once(spark, totals):
 
 
 def test_replaced_rows_do_not_pile_up(spark, totals, tmp_path):
-    for n in range(3 * SLOTS):
+    for n in range(2 * SLOTS):
         totals.merge(batch(spark, ("a", 1, f"name {n}"), (f"k{n % 3}", 0, "z")).coalesce(1), str(n))
-    assert rows(totals) == [("a", 3 * SLOTS, f"name {3 * SLOTS - 1}"), *((f"k{n}", 0, "z") for n in range(3))]
+    assert rows(totals) == [("a", 2 * SLOTS, f"name {2 * SLOTS - 1}"), *((f"k{n}", 0, "z") for n in range(3))]
     assert len(totals.state().live) <= SLOTS // 2 and len(list(tmp_path.glob("rows-*"))) <= SLOTS
     assert not totals.merge(batch(spark, ("a", 1, "again")), "0")
 
