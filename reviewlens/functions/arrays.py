@@ -57,10 +57,19 @@ def item_runs(items: Column) -> Column:
     return let(pairs, runs_of)
 
 
-def first_repeated(runs: Column, min_count: int) -> Column:
-    """The run (v, p, n) with ``n >= min_count`` whose first position is earliest, or null."""
-    hits = F.filter(runs, lambda r: r["n"] >= min_count)
-    return F.array_min(F.transform(hits, lambda r: F.struct(r["p"].alias("p"), r["v"].alias("v"), r["n"].alias("n"))))
+def first_repeated(items: Column, min_count: int) -> Column:
+    """struct<p, v, n> of the item occurring ``min_count`` times or more whose first position is earliest, or null.
+
+    In the sorted list such an item equals the one ``min_count - 1`` places on,
+    so positions and counts are looked up for repeated items only.
+    """
+
+    def found(x: Column) -> Column:
+        often = let(F.sort_array(x), lambda s: F.array_distinct(F.filter(s, lambda v, i: v == F.get(s, i + (min_count - 1)))))
+        first = F.array_min(F.transform(often, lambda v: F.struct((F.array_position(x, v) - 1).cast("int").alias("p"), v.alias("v"))))
+        return let(first, lambda f: F.when(f.isNotNull(), F.struct(f["p"].alias("p"), f["v"].alias("v"), let(f["v"], lambda v: F.size(F.filter(x, lambda y: y == v))).alias("n"))))
+
+    return let(items, found)
 
 
 def top_items(runs: Column, k: int) -> Column:

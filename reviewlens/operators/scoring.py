@@ -93,7 +93,7 @@ def _linked(ctx: RuleContext, p: dict) -> Column:
 def _extreme(ctx: RuleContext, p: dict) -> Column:
     counts = C.sentiment_counts(tokens("text"), C.single_tokens(ctx.terms(["positive"])), C.single_tokens(ctx.terms(["negative"])))
     share = lambda c: F.when(c["p"] + c["n"] > 0, F.abs((c["p"] - c["n"]) / (c["p"] + c["n"])))
-    return let(F.struct(counts[0].alias("p"), counts[1].alias("n")), share) >= float(p.get("cut", 0.7))
+    return let(counts, share) >= float(p.get("cut", 0.7))
 
 
 # Rules that look at one review at a time, as conditions over its columns. They are all evaluated in one scan.

@@ -28,3 +28,11 @@ def test_entropy_counts_every_character(spark):
     for i, t in enumerate(TEXTS):
         want = -sum(n / len(t) * math.log2(n / len(t)) for n in Counter(t.lower()).values())
         assert abs(got[str(i)] - want) < 1e-9
+
+
+def test_first_repeated_takes_the_earliest_item(spark):
+    got = texts(spark).select("text", A.first_repeated(tokens("text"), 2).alias("r")).collect()
+    for text, found in got:
+        words = re.findall(r"\w+", text.lower())
+        want = next(((i, w, words.count(w)) for i, w in enumerate(words) if words.count(w) > 1), None)
+        assert (found and (found.p, found.v, found.n)) == want
