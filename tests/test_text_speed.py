@@ -36,3 +36,11 @@ def test_first_repeated_takes_the_earliest_item(spark):
         words = re.findall(r"\w+", text.lower())
         want = next(((i, w, words.count(w)) for i, w in enumerate(words) if words.count(w) > 1), None)
         assert (found and (found.p, found.v, found.n)) == want
+
+
+def test_style_links_and_contacts(spark):
+    kind, hit = C.contact_hit(["no such phrase"])
+    rows = texts(spark).select(C.style_flags().alias("style"), C.link_list(F.col("text")).alias("links"), kind.alias("kind"), hit.alias("hit")).collect()
+    assert {"caps_share", "caps_letters"} <= set(rows[9].style) and "exclamations" in rows[10].style and "char_run" in rows[6].style
+    assert rows[11].links == ["HTTPS://a.example", "WWW.b.example"] and (rows[11].kind, rows[11].hit) == ("url", "https://a.example!")
+    assert (rows[12].kind, rows[12].hit) == ("messenger", "whatsapp 12345678901")
