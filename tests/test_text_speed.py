@@ -30,6 +30,13 @@ def test_entropy_counts_every_character(spark):
         assert abs(got[str(i)] - want) < 1e-9
 
 
+def test_trimming_covers_all_unicode_white_space(spark):
+    x = spark.range(1, 0xD800).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    x = x.withColumn("padded", F.concat("c", F.lit("x"), "c", F.lit("y"), "c"))
+    assert x.where(wtrim("padded") != F.regexp_replace("padded", r"(?U)^\s+|\s+$", "")).count() == 0
+    assert x.where(wtrim("c") == "").count() == 25
+
+
 def test_first_repeated_takes_the_earliest_item(spark):
     got = texts(spark).select("text", A.first_repeated(tokens("text"), 2).alias("r")).collect()
     for text, found in got:
