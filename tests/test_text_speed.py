@@ -51,3 +51,8 @@ def test_style_links_and_contacts(spark):
     assert {"caps_share", "caps_letters"} <= set(rows[9].style) and "exclamations" in rows[10].style and "char_run" in rows[6].style
     assert rows[11].links == ["HTTPS://a.example", "WWW.b.example"] and (rows[11].kind, rows[11].hit) == ("url", "https://a.example!")
     assert (rows[12].kind, rows[12].hit) == ("messenger", "whatsapp 12345678901")
+
+
+def test_keywords_leave_out_stop_words_and_short_words(spark):
+    got = {r.review_id: r.keywords for r in C.top_keywords(texts(spark)).collect()}
+    assert got["7"] == ["lamp"] and got["8"] == ["thisx", "xthis", "products"] and got["0"] == []
