@@ -1,4 +1,4 @@
-"""Values that many rows share."""
+"""Values that many rows share, such as addresses that are listed many times."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 
 from reviewlens.operators.accounts import blocklist_entries, longest_listings
 from reviewlens.operators.joins import blocklist_matches
+from reviewlens.streaming.jobs import judge
 
 MAY = dt.datetime(2024, 5, 1)
 ENTRIES = "entity_type string, value string, severity string, reason string, active boolean, expires_at timestamp"
@@ -30,3 +31,5 @@ def test_severity_comes_from_entries_still_valid(spark):
                                     "review_id string, reviewer_id string, ip string, text string, ts timestamp, ingested_at timestamp")
     found = {row["review_id"]: row["severity"] for row in blocklist_matches(reviews, listed(spark, MAY)).collect()}
     assert found == {"r1": "HIGH", "r2": "LOW"}
+    flagged = judge(reviews, listed(spark, MAY), []).where("is_flagged")
+    assert {row["review_id"] for row in flagged.collect()} == {"r1", "r2"}
