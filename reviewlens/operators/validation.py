@@ -76,10 +76,12 @@ def bundles(reviews: DataFrame, products: DataFrame, reviewers: DataFrame, purch
     a = reviewers.select(F.col("reviewer_id").alias("_aid"), F.col("name").alias("_aname"), F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss").alias("_acd"))
     o = purchases.filter(F.col("line_no") == 1).select(F.col("order_id").alias("_oid"), F.col("reviewer_id").alias("_orid"),
                                                         F.date_format("purchased_at", "yyyy-MM-dd'T'HH:mm:ss").alias("_od")).dropDuplicates(["_oid"])
+    # Reviews without an order get a key of their own, as null keys would all meet in one task.
+    order = F.coalesce("order_id", F.concat(F.lit("none for "), "review_id"))
     x = (
         r.join(p, norm_product("product_id") == F.col("_pid"), "left")
         .join(a, F.col("reviewer_id") == F.col("_aid"), "left")
-        .join(o, F.col("order_id") == F.col("_oid"), "left")
+        .join(o, order == F.col("_oid"), "left")
     )
     return x.select(
         F.struct(norm_product("product_id").alias("product_id"), F.col("_pname").alias("product_name")).alias("product"),

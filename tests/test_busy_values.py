@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reviewlens.operators.accounts import blocklist_entries, longest_listings
 from reviewlens.operators.joins import blocklist_matches
+from reviewlens.operators.validation import bundles
 from reviewlens.streaming.jobs import judge
 
 MAY = dt.datetime(2024, 5, 1)
@@ -33,3 +36,22 @@ def test_severity_comes_from_entries_still_valid(spark):
     assert found == {"r1": "HIGH", "r2": "LOW"}
     flagged = judge(reviews, listed(spark, MAY), []).where("is_flagged")
     assert {row["review_id"] for row in flagged.collect()} == {"r1", "r2"}
+
+
+def test_reviews_without_an_order_are_spread_over_tasks(spark):
+    ids = spark.range(4000).select(F.format_string("r%d", "id").alias("review_id"))
+    reviews = ids.select("review_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (("order_id", "string"), ("rating", "int"), ("text", "string"), ("ts", "timestamp"))),
+                         F.col("review_id").alias("product_id"), F.col("review_id").alias("reviewer_id"))
+    products = spark.createDataFrame([("p", "Kettle")], "product_id string, name string")
+    reviewers = spark.createDataFrame([("u", "Ann", MAY)], "reviewer_id string, name string, created_at timestamp")
+    purchases = spark.createDataFrame([("o", "u", 1, MAY)], "order_id string, reviewer_id string, line_no int, purchased_at timestamp")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        sizes = [row["count"] for row in bundles(reviews, products, reviewers, purchases).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
