@@ -79,7 +79,10 @@ def _stuffed(ctx: RuleContext, p: dict) -> Column:
     if "share" in p:
         return C.keyword_share(ctx.terms(["spam"]), p["share"])
     count = C.total_count(term_counts(F.lower(text_or_empty("text")), ctx.terms(["spam"])))
-    return let(F.struct(count.alias("n"), F.size(words("text")).alias("total")), lambda x: C.stuffed(x["n"], x["total"], int(p.get("hits", 5)), float(p.get("density", 0.15))))
+    hits, density = int(p.get("hits", 5)), float(p.get("density", 0.15))
+    possible = (lambda n: n > 0) if min(hits, density) > 0 else (lambda n: F.lit(True))
+    # Words are counted only where a term was found.
+    return let(count, lambda n: possible(n) & let(F.size(words("text")), lambda total: C.stuffed(n, total, hits, density)))
 
 
 def _linked(ctx: RuleContext, p: dict) -> Column:

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reviewlens.functions import arrays as A
-from reviewlens.functions.text import tokens, wtrim
+from reviewlens.functions.text import tokens, words, wtrim
 from reviewlens.operators import content as C
 
 # Made-up texts for the test.
@@ -56,3 +56,9 @@ def test_style_links_and_contacts(spark):
 def test_keywords_leave_out_stop_words_and_short_words(spark):
     got = {r.review_id: r.keywords for r in C.top_keywords(texts(spark)).collect()}
     assert got["7"] == ["lamp"] and got["8"] == ["thisx", "xthis", "products"] and got["0"] == []
+
+
+def test_tokens_of_some_length_in_plain_and_other_letters(spark):
+    rows = spark.createDataFrame([("An OLD_1 cat, a\tdog",), ("Ein été à Köln²",), (None,)], "text string")
+    found = [(row[0], row[1]) for row in rows.select(tokens("text", 3), words("text")).collect()]
+    assert found == [(["old_1", "cat", "dog"], ["An", "OLD_1", "cat,", "a", "dog"]), (["ein", "été", "köln"], ["Ein", "été", "à", "Köln²"]), ([], [])]
